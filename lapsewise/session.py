@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,5 +59,32 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a folder; return the shared root."""
+    """Make sure reliable checkpoints have a folder and executors can import
+    this package; return the shared root."""
+    ship_package(spark)
     return shared_dir(spark)
+
+
+_SHIPPED_CONF = "spark.lapsewise.packageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Code that runs Python on the executors (Arrow-batched pandas functions,
+    per-partition NumPy blocks) refers to this package's classes and
+    functions.  When the package is not installed on the executors, a zip of
+    it is added to the context once, as ``--py-files`` would do.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="lapsewise-pkg-"), "lapsewise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, "true")
