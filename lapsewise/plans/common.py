@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import cleaning, features, segments
-from lapsewise.session import shared_dir
+from lapsewise.session import ensure_checkpoint_dir, shared_dir
 from lapsewise.sources.sheets import read_invoice_sheets, table_path
 
 
@@ -37,7 +37,14 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distributor_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.distributor_features(order_lines(spark, data_dir))
+    """The per-distributor feature table, checkpointed once.
+
+    Ranks, counts and joins downstream all read it; the checkpoint (one row
+    per distributor, in the shared folder) keeps them from rebuilding it from
+    the raw lines and cuts the lineage a lost executor would replay.
+    """
+    ensure_checkpoint_dir(spark)
+    return features.distributor_features(order_lines(spark, data_dir)).checkpoint(eager=True)
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

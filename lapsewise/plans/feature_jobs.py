@@ -149,7 +149,7 @@ FEATURE_STORE_VIEW = "feature_store"
 def feature_store_publish(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """Publish the feature store as a view for SQL users; print its checks."""
     lines = common.order_lines(spark, data_dir)
-    store = segments.feature_store(features.distributor_features(lines))
+    store = segments.feature_store(common.distributor_features(spark, data_dir))
     view = publish_view(store, FEATURE_STORE_VIEW)
     if report:
         reports.table_counts(features.order_summary(lines), view).show()
@@ -195,7 +195,7 @@ SEGMENT_CHURN_FROM_RAW_SQL = _segment_report_sql()
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = common.order_lines(spark, data_dir)
-    feats = features.distributor_features(lines)
+    feats = common.distributor_features(spark, data_dir)
     return reports.table_counts(features.order_summary(lines), segments.feature_store(feats))
 
 

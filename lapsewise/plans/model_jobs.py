@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -233,25 +235,37 @@ def _forest(c: dict):
 
 
 def _forest_search(spark: SparkSession, rows: DataFrame, candidates: list[dict], search: str,
-                   out_dir: str):
+                   out_dir: str, parallelism: int = 4):
     """Cross-validate every candidate on the stratified folds, record the
-    settings and fold scores, and refit the winner on all training rows."""
+    settings and fold scores, and refit the winner on all training rows.
+
+    Fits run on a small thread pool (concurrent Spark jobs, as MLlib's
+    ``CrossValidator`` does); all held-out scores are ranked in one AUC pass
+    keyed by candidate and fold.
+    """
     train = train_rows(rows)
-    folds = _folds(rows)
-    data = train.join(folds.select("distributor_id", "fold"), "distributor_id")
-    log = []
-    for i, c in enumerate(candidates):
-        for f in range(prep.FOLDS):
-            model = trees.fit(_forest(c), data.filter(F.col("fold") != f))
-            held = trees.probability(model, data.filter(F.col("fold") == f))
-            auc = roc_auc(held.withColumn("model", F.lit("x"))).first()["roc_auc"]
-            log.append((search, i, f, json.dumps(c), auc))
+    data = train.join(_folds(rows).select("distributor_id", "fold"), "distributor_id").cache()
+    tasks = [(i, f) for i in range(len(candidates)) for f in range(prep.FOLDS)]
+
+    def fit_one(task):
+        i, f = task
+        return i, f, trees.fit(_forest(candidates[i]), data.filter(F.col("fold") != f))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fitted = list(pool.map(fit_one, tasks))
+    held = _union([trees.probability(m, data.filter(F.col("fold") == f).select("label", "features"))
+                   .select(F.lit(i).alias("candidate_no"), F.lit(f).alias("fold"), "label", "p_churn")
+                   for i, f, m in fitted])
+    aucs = {(r["candidate_no"], r["fold"]): r["roc_auc"]
+            for r in roc_auc(held, keys=("candidate_no", "fold")).collect()}
+    log = [(search, i, f, json.dumps(candidates[i]), aucs.get((i, f))) for i, f in tasks]
     trials = spark.createDataFrame(log, "search string, candidate_no int, fold int, params string, "
                                         "score double")
     trials.write.mode("overwrite").parquet(os.path.join(out_dir, "search_logs", search))
-    best = searchlog.best_candidate(trials.withColumn("fit_seconds", F.lit(0.0))).first()
+    best = searchlog.best_candidate(trials).first()
     winner = candidates[best["candidate_no"]]
     print(f"{search}: candidate {best['candidate_no']} {winner} mean ROC-AUC {best['mean_score']:.4f}")
+    data.unpersist()
     return trees.fit(_forest(winner), train)
 
 
@@ -316,18 +330,23 @@ def svm_c_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     folds = ranked.join(sizes, "label").select(
         "distributor_id", (ntile_of_rank(F.col("_r"), F.col("_n"), 3) - 1).alias("fold"))
-    data = train.join(folds, "distributor_id")
     gamma = svm.scale_gamma(train)
+    fmap = svm.fourier_map(gamma)
+    z = svm.mapped(fmap, train.join(folds, "distributor_id"), keep=("fold",)).cache()
+    sizes = {r["fold"]: r["n"] for r in z.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     means = []
     for c in SVM_C:
         aucs = []
         for f in range(3):
-            model = svm.fit_rbf_svm(data.filter(F.col("fold") != f), C=c, gamma=gamma, calibrate=False)
-            held = model.margins(data.filter(F.col("fold") == f).select("distributor_id", "label", "scaled"))
-            aucs.append(roc_auc(held.select(F.lit("x").alias("model"), "label",
-                                            F.col("margin").alias("p_churn"))).first()["roc_auc"])
-        means.append(float(np.mean([a for a in aucs if a is not None])) if any(a is not None for a in aucs)
-                     else 0.0)
+            fit = z.filter(F.col("fold") != f)
+            model = svm.fit_linear_margin(fit, c, sum(n for k, n in sizes.items() if k != f))
+            held = model.transform(z.filter(F.col("fold") == f)).select(
+                F.lit("x").alias("model"), "label",
+                vector_to_array("rawPrediction")[1].alias("p_churn"))
+            aucs.append(roc_auc(held).first()["roc_auc"])
+        ok = [a for a in aucs if a is not None]
+        means.append(float(np.mean(ok)) if ok else 0.0)
+    z.unpersist()
     return _sweep_table(spark, SVM_C, means)
 
 
