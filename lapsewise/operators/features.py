@@ -69,16 +69,19 @@ def _order_days(summary: DataFrame) -> DataFrame:
 def order_gaps(summary: DataFrame) -> DataFrame:
     """Days since the distributor's previous summary row.
 
-    Rows are ordered by day, then invoice with null first.  Only the first row
-    of a day can have a non-zero gap, so the gap is found per day and joined
-    back; later rows on the same day get 0 and the very first row null.
+    Rows are ordered by day, then invoice, nulls first in both.  Only the
+    first row of a day can have a non-zero gap, so the gap is found per day and
+    joined back; later rows on the same day get 0, the very first row null,
+    and rows without a date (and the row after them) null.
     """
-    days = _order_days(summary)
-    joined = summary.select("distributor_id", "invoice_no", "order_date").join(
-        days, ["distributor_id", "order_date"])
+    days = _order_days(summary).withColumnRenamed("order_date", "day")
+    s = summary.select("distributor_id", "invoice_no", "order_date")
+    joined = s.join(days, (s["distributor_id"] == days["distributor_id"])
+                    & s["order_date"].eqNullSafe(days["day"])).drop(days["distributor_id"])
     is_first = F.when(F.col("has_null_invoice"), F.col("invoice_no").isNull()).otherwise(
         F.col("invoice_no") == F.col("first_invoice"))
-    gap = F.when(is_first, F.datediff("order_date", "prev_date")).otherwise(F.lit(0))
+    gap = (F.when(F.col("order_date").isNull(), F.lit(None))
+           .when(is_first, F.datediff("order_date", "prev_date")).otherwise(F.lit(0)))
     return joined.select("distributor_id", "invoice_no", "order_date",
                          gap.cast("int").alias("gap_days"))
 
@@ -93,7 +96,8 @@ def order_gap_stats(summary: DataFrame) -> DataFrame:
     days = _order_days(summary)
     g = F.datediff("order_date", "prev_date").cast("long")
     stats = days.groupBy("distributor_id").agg(
-        (F.sum("rows_on_day") - 1).alias("m"),
+        (F.coalesce(F.sum(F.when(F.col("order_date").isNotNull(), F.col("rows_on_day"))), F.lit(0)) - 1)
+        .alias("m"),
         F.coalesce(F.sum(g), F.lit(0)).alias("s1"),
         F.coalesce(F.sum(g * g), F.lit(0)).alias("s2"))
     m = F.col("m").cast("decimal(38,0)")

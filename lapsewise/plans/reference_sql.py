@@ -105,7 +105,7 @@ summary AS (
 gaps AS (
   SELECT distributor_id, invoice_no, order_date,
          CAST(date_diff('day', lag(order_date) OVER (PARTITION BY distributor_id
-              ORDER BY order_date, invoice_no NULLS FIRST), order_date) AS INTEGER) AS gap_days
+              ORDER BY order_date NULLS FIRST, invoice_no NULLS FIRST), order_date) AS INTEGER) AS gap_days
   FROM summary
 ),
 gap_stats AS (
