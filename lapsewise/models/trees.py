@@ -33,12 +33,15 @@ def decision_tree(depth: int, min_leaf: int = 5, impurity: str = "entropy", seed
 
 def random_forest(trees: int, depth: int | None, features: str, min_leaf: int = 1,
                   impurity: str = "gini", subsample: float = 1.0, bootstrap: bool = True,
-                  seed: int = 42) -> RandomForestClassifier:
+                  seed: int = 42, node_memory_mb: int = 1024) -> RandomForestClassifier:
+    """A forest; ``node_memory_mb`` lets MLlib aggregate more nodes per pass
+    over the data and node IDs are cached, which matters for deep trees."""
     return RandomForestClassifier(
         featuresCol="fv", labelCol="label", numTrees=trees,
         maxDepth=UNLIMITED_DEPTH if depth is None else min(depth, UNLIMITED_DEPTH),
         featureSubsetStrategy=features, minInstancesPerNode=min_leaf, impurity=impurity,
-        subsamplingRate=subsample, bootstrap=bootstrap, maxBins=MAX_BINS, seed=seed)
+        subsamplingRate=subsample, bootstrap=bootstrap, maxBins=MAX_BINS, seed=seed,
+        maxMemoryInMB=node_memory_mb, cacheNodeIds=True)
 
 
 def fit(estimator, train: DataFrame, col: str = "features"):
@@ -121,3 +124,66 @@ def tree_rules(spark: SparkSession, model, train: DataFrame, names: list[str],
 def importances(model) -> list[float]:
     return [float(v) for v in model.featureImportances.toArray()]
 
+
+
+def forest_tables(spark: SparkSession, model) -> list[dict]:
+    """Per tree of a fitted forest: node arrays (feature, threshold, children,
+    class-1 share).  The table has the size of the model, which MLlib itself
+    broadcasts to score."""
+    import numpy as np
+    rows = node_table(spark, model).select(
+        "treeID", "id", "leftChild", "rightChild", F.col("split.featureIndex").alias("f"),
+        F.get(F.col("split.leftCategoriesOrThreshold"), 0).alias("thr"), "impurityStats").collect()
+    by_tree: dict[int, list] = {}
+    for r in rows:
+        by_tree.setdefault(r["treeID"], []).append(r)
+    out = []
+    for t in sorted(by_tree):
+        nodes = sorted(by_tree[t], key=lambda r: r["id"])
+        size = nodes[-1]["id"] + 1
+        arr = {k: np.zeros(size) for k in ("thr", "p1")}
+        arr.update({k: np.full(size, -1, dtype=np.int64) for k in ("left", "right", "f")})
+        for r in nodes:
+            i = r["id"]
+            arr["left"][i], arr["right"][i] = r["leftChild"], r["rightChild"]
+            arr["f"][i] = r["f"] if r["f"] is not None else -1
+            arr["thr"][i] = r["thr"] if r["thr"] is not None else 0.0
+            stats = r["impurityStats"] or [0.0, 0.0]
+            total = float(sum(stats))
+            arr["p1"][i] = (stats[1] / total) if total > 0 and len(stats) > 1 else 0.0
+        out.append(arr)
+    return out
+
+
+def prefix_probabilities(tables: list[dict], rows: DataFrame, sizes: list[int],
+                         col: str = "features") -> DataFrame:
+    """Class-1 probability of the forests made of the first k trees, for each
+    k in ``sizes`` (columns ``p_<k>``), scored in Arrow batches."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            x = np.array(pdf[col].tolist(), dtype=np.float64).reshape(len(pdf), -1)
+            acc = np.zeros(len(pdf))
+            out = {}
+            for i, t in enumerate(tables, start=1):
+                node = np.zeros(len(pdf), dtype=np.int64)
+                rows_idx = np.arange(len(pdf))
+                while True:
+                    active = t["left"][node] >= 0
+                    if not active.any():
+                        break
+                    a = node[active]
+                    go_left = x[rows_idx[active], t["f"][a]] <= t["thr"][a]
+                    node[active] = np.where(go_left, t["left"][a], t["right"][a])
+                acc += t["p1"][node]
+                if i in sizes:
+                    out[f"p_{i}"] = acc / i
+            yield pd.concat([pdf.drop(columns=[col]).reset_index(drop=True),
+                             pd.DataFrame(out)], axis=1)
+
+    keep = [c for c in rows.columns if c != col]
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != col]
+                       + [f"p_{k} double" for k in sizes])
+    return rows.select(*keep, col).mapInPandas(run, schema)

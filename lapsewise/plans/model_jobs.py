@@ -17,6 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lapsewise.functions.ranking import global_rank, ntile_of_rank
@@ -234,41 +235,80 @@ def _forest(c: dict):
     return trees.random_forest(c["trees"], c["depth"], _features_per_split(c["features"]), min_leaf=leaf)
 
 
+def _forest_key(c: dict) -> tuple:
+    """Settings that define the fitted forest apart from its tree count."""
+    leaf = max(c["min_leaf"], math.ceil(c.get("min_split", 2) / 2))
+    return (c["depth"], _features_per_split(c["features"]), leaf)
+
+
 def _forest_search(spark: SparkSession, rows: DataFrame, candidates: list[dict], search: str,
                    out_dir: str, parallelism: int = 4):
     """Cross-validate every candidate on the stratified folds, record the
     settings and fold scores, and refit the winner on all training rows.
 
+    Candidates that differ only in tree count share one forest per fold with
+    the largest count: a forest of k trees is scored as the first k trees
+    (trees are drawn independently), and settings that resolve to the same
+    forest (square root and log2 of 11 features are both 3) are fitted once.
     Fits run on a small thread pool (concurrent Spark jobs, as MLlib's
-    ``CrossValidator`` does); all held-out scores are ranked in one AUC pass
-    keyed by candidate and fold.
+    ``CrossValidator`` does); all held-out scores are ranked in one AUC pass.
     """
     train = train_rows(rows)
     data = train.join(_folds(rows).select("distributor_id", "fold"), "distributor_id").cache()
-    tasks = [(i, f) for i in range(len(candidates)) for f in range(prep.FOLDS)]
+    groups: dict[tuple, list[int]] = {}
+    for i, c in enumerate(candidates):
+        groups.setdefault(_forest_key(c), []).append(i)
+    tasks = [(key, f) for key in groups for f in range(prep.FOLDS)]
 
     def fit_one(task):
-        i, f = task
-        return i, f, trees.fit(_forest(candidates[i]), data.filter(F.col("fold") != f))
+        key, f = task
+        depth, feats, leaf = key
+        n_trees = max(candidates[i]["trees"] for i in groups[key])
+        est = trees.random_forest(n_trees, depth, feats, min_leaf=leaf)
+        return key, f, trees.fit(est, data.filter(F.col("fold") != f))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fitted = list(pool.map(fit_one, tasks))
-    held = _union([trees.probability(m, data.filter(F.col("fold") == f).select("label", "features"))
-                   .select(F.lit(i).alias("candidate_no"), F.lit(f).alias("fold"), "label", "p_churn")
-                   for i, f, m in fitted])
+    held_parts = []
+    for key, f, model in fitted:
+        sizes = sorted({candidates[i]["trees"] for i in groups[key]})
+        probs = trees.prefix_probabilities(trees.forest_tables(spark, model),
+                                           data.filter(F.col("fold") == f).select("label", "features"), sizes)
+        for i in groups[key]:
+            held_parts.append(probs.select(F.lit(i).alias("candidate_no"), F.lit(f).alias("fold"), "label",
+                                           F.col(f"p_{candidates[i]['trees']}").alias("p_churn")))
     aucs = {(r["candidate_no"], r["fold"]): r["roc_auc"]
-            for r in roc_auc(held, keys=("candidate_no", "fold")).collect()}
-    log = [(search, i, f, json.dumps(candidates[i]), aucs.get((i, f))) for i, f in tasks]
+            for r in roc_auc(_union(held_parts), keys=("candidate_no", "fold")).collect()}
+    log = [(search, i, f, json.dumps(c), aucs.get((i, f)))
+           for i, c in enumerate(candidates) for f in range(prep.FOLDS)]
     trials = spark.createDataFrame(log, "search string, candidate_no int, fold int, params string, "
                                         "score double")
     trials.write.mode("overwrite").parquet(os.path.join(out_dir, "search_logs", search))
+    data.unpersist()
+    return _refit_best(trials, candidates, train, search)
+
+
+def _refit_best(trials: DataFrame, candidates: list[dict], train: DataFrame, search: str):
     best = searchlog.best_candidate(trials).first()
     winner = candidates[best["candidate_no"]]
     print(f"{search}: candidate {best['candidate_no']} {winner} mean ROC-AUC {best['mean_score']:.4f}")
-    data.unpersist()
     return trees.fit(_forest(winner), train)
 
 
+def _searched_forest(spark: SparkSession, rows: DataFrame, candidates: list[dict], search: str,
+                     out_dir: str):
+    """The winner of a search, refitted; reuses the recorded search log of
+    this input when the search already ran."""
+    path = os.path.join(out_dir, "search_logs", search)
+    try:
+        trials = spark.read.parquet(path)
+        if trials.count() == len(candidates) * prep.FOLDS:
+            return _refit_best(trials, candidates, train_rows(rows), search)
+    except AnalysisException:
+        pass
+    return _forest_search(spark, rows, candidates, search, out_dir)
+
+
 def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
     model = _forest_search(spark, rows, GRID, "grid_forest", common.warehouse_dir(spark, data_dir))
@@ -446,8 +486,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
     out_dir = common.warehouse_dir(spark, data_dir)
     tree = _decision_tree_model(rows)
-    grid = _forest_search(spark, rows, GRID, "grid_forest", out_dir)
-    rand = _forest_search(spark, rows, random_candidates(), "random_forest", out_dir)
+    grid = _searched_forest(spark, rows, GRID, "grid_forest", out_dir)
+    rand = _searched_forest(spark, rows, random_candidates(), "random_forest", out_dir)
 
     def test_auc(model) -> float:
         sc = trees.score(model, rows).filter(F.col("split") == "test")
