@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewise.session import ensure_checkpoint_dir
+from lapsewise.session import checkpoint_once, ensure_checkpoint_dir
 
 _PID = "__pid"
 
@@ -62,7 +62,7 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], values: dict[str, Column
               .withColumn(_PID, F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField(c, T.LongType()) for c in cum_cols])
     local = ranged.mapInPandas(_local_running_sums(list(tmp), cum_cols), schema)
-    local = local.checkpoint(eager=True)
+    local = checkpoint_once(local)
 
     totals = local.groupBy(_PID).agg(*[F.sum(t).alias(t) for t in tmp])
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -24,7 +24,11 @@ WINDOW_DAYS = 90
 
 
 def snapshot_column(lines: DataFrame) -> Column:
-    """Scalar subquery: calendar date of the latest invoice plus one day."""
+    """Scalar subquery: calendar date of the latest invoice plus one day.
+
+    It stays inside the one plan of the features job, where Spark reuses the
+    shuffle of the cleaned lines between the subquery and the main branches.
+    """
     return lines.agg(F.date_add(F.to_date(F.max("invoice_date")), 1)).scalar()
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import cleaning, features, segments
-from lapsewise.session import ensure_checkpoint_dir, shared_dir
+from lapsewise.session import checkpoint_once, shared_dir
 from lapsewise.sources.sheets import read_invoice_sheets, table_path
 
 
@@ -43,8 +43,7 @@ def distributor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     per distributor, in the shared folder) keeps them from rebuilding it from
     the raw lines and cuts the lineage a lost executor would replay.
     """
-    ensure_checkpoint_dir(spark)
-    return features.distributor_features(order_lines(spark, data_dir)).checkpoint(eager=True)
+    return checkpoint_once(features.distributor_features(order_lines(spark, data_dir)))
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

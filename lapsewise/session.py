@@ -88,3 +88,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def checkpoint_once(df):
+    """Reliably checkpoint ``df`` to the shared folder, computing it once.
+
+    A reliable checkpoint writes the data in a second job; without a cached
+    copy that job would recompute the whole input.  The DataFrame is cached
+    for the two jobs and released once the checkpoint files exist.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
