@@ -1,4 +1,7 @@
-"""Hand-sized cases for the cleaning, feature and statistics rules."""
+"""Hand-sized cases for the cleaning, feature and statistics rules.
+
+All invoice lines, IDs and countries below are made up for the tests.
+"""
 
 import datetime as dt
 
