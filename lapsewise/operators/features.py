@@ -37,14 +37,6 @@ def snapshot_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.date_add(F.to_date(F.max("invoice_date")), 1).alias("snapshot_date"))
 
 
-def _as_snapshot(lines: DataFrame, snapshot: dt.date | str | Column | None) -> Column:
-    if snapshot is None:
-        return snapshot_column(lines)
-    if isinstance(snapshot, Column):
-        return snapshot
-    return F.lit(snapshot).cast("date")
-
-
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per distributor, invoice and calendar day of the order lines.
 
