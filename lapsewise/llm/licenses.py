@@ -55,7 +55,7 @@ RULES = [
     ("MIT", ["MitRef"]), ("BSD", ["BsdRef"]), ("CC", ["CcRef"]), ("Proprietary", ["AllRights"]),
 ]
 #: Word stems of which every licence sentence has one; texts and sentences without any are passed over.
-STEMS = ("licen", "permi", "copyright", "redistribut", "warrant", "as is", "endorse", "rights reserved", "free software")
+STEMS = ("licen", "permi", "copyright", "redistribut", "warrant", "is provided", "endorse", "rights reserved", "free software")
 _BREAK = re.compile(r"(?<=[.!?;:])\s+|\n+")
 _PATTERNS = [(name, re.compile(wording)) for name, wording in SENTENCES]
 
