@@ -32,6 +32,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Like :func:`stored`, but bucketed by ``column``: joins on it leave these rows where they are."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.option("compression", "zstd").option("path", f"{shared_dir(spark)}/corpus/{table}")
+    writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), column).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog entry only: files with a path of their own stay
+    return found
+
+
 def fold(doc_id: Column, modulus: int) -> Column:
     """Deterministic fold of a document: CRC-32 of its ID as text, modulo ``modulus``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus, F.lit(0))

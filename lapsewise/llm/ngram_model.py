@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm.common import fold, lower_bytes, mix, read_table, stored, word_hashes
+from lapsewise.llm.common import fold, lower_bytes, mix, read_table, stored, stored_by, word_hashes
 from lapsewise.session import ensure_checkpoint_dir
 
 #: Tokens of a block; a longer text is a block of its own.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 #: Tokens for each shard of the model, and occurrences of a context in one shard.
 SHARD_TOKENS = 1_000_000
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -112,6 +112,17 @@ class TrieShard:
         return out
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper 40 bits, which tell the successors of one context apart, in five bytes each."""
+    return (hashes >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def _long(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), dtype=np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _binary(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([p.tobytes() for p in parts], pa.binary())
 
@@ -152,7 +163,7 @@ def pack_blocks(docs: DataFrame, text: str, key: str, held_out: Column) -> DataF
         if ids:
             yield block(ids, held, hashes)
 
-    return stored(given.mapInArrow(run, f"block long, ids array<{id_type}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary, uses binary, training_tokens long"), "token-blocks")
+    return stored_by(given.mapInArrow(run, f"block long, ids array<{id_type}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary, uses binary, training_tokens long"), "token_blocks", "block")
 
 
 def _cut(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -239,21 +250,21 @@ def find_pairs(blocks: DataFrame, shards: int, documents: int) -> DataFrame:
                     pa.array([s for s, _ in cut], pa.int64()), pa.array([row["block"]] * len(cut), pa.int64()),
                     _binary([p.contexts[at][g] for (_, at), g in zip(cut, groups)]), _binary([p.totals[at][g] for (_, at), g in zip(cut, groups)]),
                     _binary([np.diff(np.r_[g, len(at)]).astype(np.uint32) for (_, at), g in zip(cut, groups)]),
-                    _binary([p.successors[at] for _, at in cut]), _binary([uses[at] for _, at in cut])],
+                    _binary([_short(p.successors[at]) for _, at in cut]), _binary([uses[at] for _, at in cut])],
                     names=["shard", "block", "contexts", "totals", "fans", "successors", "uses"])
 
     def answer(rows: list[dict]) -> list[pa.Array]:
         join = lambda c, t: np.concatenate([np.frombuffer(r[c], t) for r in rows])
         fans = join("fans", np.uint32)
         contexts, totals = np.repeat(join("contexts", np.uint64), fans), np.repeat(join("totals", np.int64), fans)
-        successors, uses = join("successors", np.uint64), join("uses", np.uint32).astype(np.int64)
+        successors, uses = np.concatenate([_long(r["successors"]) for r in rows]), join("uses", np.uint32).astype(np.int64)
         with tempfile.TemporaryFile() as file:
             trie = TrieShard(contexts, totals, successors, uses, file)
             codes = trie.find(contexts, successors)
         size = np.frexp(trie.totals.astype(float))[1]
         tokens = np.bincount(size, weights=trie.counts, minlength=64).astype(np.int64).tolist()
         single = np.bincount(size, weights=trie.counts == 1, minlength=64).astype(np.int64).tolist()
-        parts = np.split(codes, np.cumsum([len(r["successors"]) // 8 for r in rows])[:-1])
+        parts = np.split(codes, np.cumsum([len(r["successors"]) // 5 for r in rows])[:-1])
         rest = [None] * (len(rows) - 1)
         return [pa.array([r["block"] for r in rows]), pa.array([r["shard"] for r in rows]), _binary(parts),
                 pa.array([tokens, *rest], pa.list_(pa.int64())), pa.array([single, *rest], pa.list_(pa.int64()))]
