@@ -40,7 +40,7 @@ def stream_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     sink, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     query = late_lines.ingest_late_lines(spark, feed_source(data_dir), sink, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return late_lines.late_order_lines(spark, sink)
 
 
 STREAM_LATE_LINES_SQL = with_ctes(LATE_RAW_CTE, CLEAN_CTE, body=f"SELECT {ORDER_LINE_COLS} FROM order_lines")

@@ -1,13 +1,14 @@
 """Stored tables: replace, append, read back, publish as a view, export.
 
 Tables are Parquet folders under a warehouse root that lives in the shared
-folder of the cluster.  ``replace_table`` overwrites a folder in one Spark
-job, so a rerun or a restart after a failure leaves exactly the new rows.
+folder of the cluster.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,27 @@ from pyspark.errors import AnalysisException
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the newest load of the table at ``path`` and return it read back.
+
+    Every load has a folder of its own, so DataFrames that still read an
+    earlier load keep working.  :func:`latest_load` reads the newest one.
+    """
+    folder = f"{path}/load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def latest_load(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete load that :func:`replace_table` wrote to ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = sorted(f.getPath().getParent().toString() for f in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/load-*/_SUCCESS")) or [])
+    if not done:
+        raise FileNotFoundError(f"no complete load in {path}")
+    return spark.read.parquet(done[-1])
 
 
 def append_table(df: DataFrame, path: str) -> None:

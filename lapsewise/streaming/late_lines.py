@@ -1,19 +1,18 @@
 """Structured Streaming ingest of late-delivered invoice lines.
 
-Late lines arrive in delivery batches after the sheets were exported.  The
-stream applies the row rules of cleaning, drops repeated deliveries with a
-stateful dedupe on the eight source values (state is kept for a bounded
-re-delivery horizon measured on ``received_at``), normalises and prices the
-lines, and appends them to an order-line table through the file sink, whose
-commit log makes the output exactly-once across stops and restarts.
-
-A second stream keeps the distributor registry current: each micro-batch
-lands its new lines in a per-batch folder (overwritten on replay), then the
-affected distributors' feed aggregates are recomputed from all landed lines
-and merged with the registry as it stood before the batch.  Version
-``e + 1`` of the registry is a pure function of version ``e`` and the feed up
-to batch ``e``, so a replayed batch rewrites the same version and nothing is
-counted twice.
+Late lines arrive in delivery batches after the sheets were exported.  Each
+micro-batch applies the row rules of cleaning and drops every line that was
+delivered before, however long ago: it is compared with the source lines that
+earlier batches landed, which are partitioned by invoice day, so only the days
+in the batch are read.  What is new is landed, normalised, priced and written
+to the batch's own folder of the order-line table.  A batch that is replayed
+after a restart sees the same earlier batches and overwrites its own folders,
+so nothing is lost or written twice.
+
+A second stream keeps the distributor registry current: for the distributors
+in a batch's new lines, the totals of all landed lines are merged with the
+registry as it was first stored.  The result does not depend on how the feed
+is cut into batches.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.functions.exact import PRICE_EXACT, exact_price
@@ -29,7 +29,7 @@ from lapsewise.operators import cleaning
 from lapsewise.schemas import LATE_LINES_SCHEMA, RAW_COLUMNS, REGISTRY_SCHEMA, SOURCE_TO_CANONICAL
 from lapsewise.sources.tables import current_version, read_version, write_version
 
-REDELIVERY_HORIZON = "30 days"
+EPOCH, DAY = "epoch", "invoice_day"
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,35 +40,58 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source).withColumnsRenamed(SOURCE_TO_CANONICAL)
 
 
-def clean_feed(feed: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Row rules, stateful dedupe of repeated deliveries, then normalisation.
+def passing_lines(feed: DataFrame) -> DataFrame:
+    """The source columns of the feed lines that pass the row rules."""
+    return (feed.filter(F.col("distributor_id").isNotNull())
+            .filter(~cleaning.is_cancellation())
+            .filter(~cleaning.has_bad_quantity())
+            .filter(~cleaning.has_bad_price())
+            .select(*RAW_COLUMNS))
 
-    Returns the clean-line columns (price unrounded) for every first delivery
-    of a line that passes the row rules.
-    """
-    passing = (feed.filter(F.col("distributor_id").isNotNull())
-               .filter(~cleaning.is_cancellation())
-               .filter(~cleaning.has_bad_quantity())
-               .filter(~cleaning.has_bad_price()))
-    deduped = (passing.withWatermark("received_at", horizon)
-               .dropDuplicatesWithinWatermark(RAW_COLUMNS))
-    return cleaning.normalize_lines(deduped.select(*RAW_COLUMNS))
+
+def land_new_lines(batch: DataFrame, landed_dir: str, epoch: int) -> DataFrame:
+    """Write the batch's lines that no earlier batch landed, and return them."""
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(RAW_COLUMNS).withColumn(DAY, F.coalesce(F.to_date("invoice_date").cast("string"), F.lit("none")))
+    if epoch > 0:
+        before = landed_lines(spark, landed_dir, lines.schema, epoch - 1)
+        same = F.lit(True)
+        for c in (DAY, *RAW_COLUMNS):
+            same = same & lines[c].eqNullSafe(before[c])
+        lines = lines.join(before, same, "left_anti")
+    path = os.path.join(landed_dir, f"{EPOCH}={epoch}")
+    lines.write.mode("overwrite").partitionBy(DAY).parquet(path)
+    return spark.read.schema(lines.schema).parquet(path).select(*RAW_COLUMNS)
+
+
+def landed_lines(spark: SparkSession, landed_dir: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """Source lines landed by batches up to ``epoch``."""
+    stored = T.StructType([*schema.fields, T.StructField(EPOCH, T.IntegerType())])
+    return spark.read.schema(stored).parquet(landed_dir).filter(F.col(EPOCH) <= epoch).drop(EPOCH)
 
 
 def ingest_late_lines(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = None,
-                      horizon: str = REDELIVERY_HORIZON, run_to_end: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, run_to_end: bool = True) -> StreamingQuery:
     """Start the late-line stream into the order-line folder ``sink_dir``.
 
-    With ``run_to_end`` the query processes everything available and stops
+    The landed source lines lie beside it, in ``<sink_dir>_source``.  With
+    ``run_to_end`` the query processes everything available and stops
     (``availableNow``); otherwise it keeps running on new deliveries.
     """
-    lines = cleaning.price_lines(clean_feed(read_feed_stream(spark, source, max_files_per_trigger),
-                                            horizon))
-    writer = (lines.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
+    def append(batch: DataFrame, epoch: int) -> None:
+        new = land_new_lines(batch, f"{sink_dir}_source", epoch)
+        lines = cleaning.price_lines(cleaning.normalize_lines(new))
+        lines.write.mode("overwrite").parquet(os.path.join(sink_dir, f"{EPOCH}={epoch}"))
+
+    writer = (passing_lines(read_feed_stream(spark, source, max_files_per_trigger))
+              .writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if run_to_end else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_dir)
+    return writer.start()
+
+
+def late_order_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The order lines that the stream has written."""
+    return spark.read.parquet(sink_dir).drop(EPOCH)
 
 
 def feed_aggregates(lines: DataFrame) -> DataFrame:
@@ -115,19 +138,20 @@ class RegistryUpserter:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(self.lines_dir, f"epoch={epoch}"))
-        landed = spark.read.parquet(self.lines_dir).filter(F.col("epoch") <= epoch).drop("epoch")
-        previous = read_version(spark, self.registry_dir, epoch)
-        affected = batch.select("distributor_id").distinct()
+        new = cleaning.normalize_lines(land_new_lines(batch, self.lines_dir, epoch))
+        schema = T.StructType([*batch.schema.fields, T.StructField(DAY, T.StringType())])
+        landed = cleaning.normalize_lines(landed_lines(spark, self.lines_dir, schema, epoch).select(*RAW_COLUMNS))
+        first, previous = (read_version(spark, self.registry_dir, v) for v in (0, epoch))
+        affected = new.select("distributor_id").distinct()
         agg = feed_aggregates(landed.join(affected, "distributor_id", "left_semi"))
-        touched = upsert_registry(previous.join(affected, "distributor_id", "left_semi"), agg)
+        # The totals cover the whole feed, so they are added to the registry as first stored.
+        touched = upsert_registry(first.join(affected, "distributor_id", "left_semi"), agg)
         untouched = previous.join(affected, "distributor_id", "left_anti")
         write_version(untouched.unionByName(touched), self.registry_dir, epoch + 1)
 
 
 def start_registry_upsert(spark: SparkSession, source: str, registry: DataFrame, work_dir: str,
-                          max_files_per_trigger: int | None = None,
-                          horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream late lines into a versioned copy of ``registry`` under ``work_dir``.
 
     Version 0 is the registry as given; the stream's checkpoint lives beside
@@ -137,7 +161,7 @@ def start_registry_upsert(spark: SparkSession, source: str, registry: DataFrame,
     if current_version(spark, registry_dir) is None:
         write_version(registry.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA]),
                       registry_dir, 0)
-    lines = clean_feed(read_feed_stream(spark, source, max_files_per_trigger), horizon)
+    lines = passing_lines(read_feed_stream(spark, source, max_files_per_trigger))
     handler = RegistryUpserter(registry_dir, os.path.join(work_dir, "feed_lines"))
     return (lines.writeStream.foreachBatch(handler)
             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
