@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewise.operators.scoring import roc_auc
 
@@ -13,22 +10,3 @@ from lapsewise.operators.scoring import roc_auc
 def fold_auc(scored_by_fold: DataFrame) -> DataFrame:
     """ROC-AUC per fold of rows carrying ``fold, label, p_churn``."""
     return roc_auc(scored_by_fold, keys=("fold",)).select("fold", "roc_auc")
-
-
-def cross_validate(rows: DataFrame, folds: DataFrame,
-                   fit_score: Callable[[DataFrame, DataFrame], DataFrame], k: int = 5) -> list[float]:
-    """Mean-ready list of fold AUCs: fit on the other folds, score the held-out one.
-
-    ``fit_score(train, held_out)`` returns the held-out rows with ``p_churn``.
-    """
-    labelled = rows.join(folds.select("distributor_id", "fold"), "distributor_id")
-    parts = []
-    for f in range(k):
-        held = labelled.filter(F.col("fold") == f)
-        out = fit_score(labelled.filter(F.col("fold") != f), held)
-        parts.append(out.select(F.lit(f).alias("fold"), "label", "p_churn"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    aucs = {r["fold"]: r["roc_auc"] for r in fold_auc(union).collect()}
-    return [aucs.get(f) for f in range(k)]

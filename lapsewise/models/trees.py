@@ -1,189 +1,287 @@
-"""Decision trees and random forests on MLlib, and their readable structure.
+"""Decision trees and forests, grown on the executors.
 
-MLlib grows every tree of a forest in the same pass per level.  Exact
-thresholds are approximated by up to 255 quantile bins; unlimited depth is
-MLlib's maximum of 30; a leaf minimum stands in for a split minimum of twice
-its size.  The node table of a fitted model is read from its saved Parquet
-form, which gives the rules, supports and gains without touching the rows.
+A training set here has one row per distributor.  Trees are fitted on a
+sample of about ``FIT_ROWS`` of them (all, if there are fewer), which every
+task receives as arrays, so that many trees, folds and candidates grow at the
+same time.  Thresholds are exact midpoints between values of the sample.  All
+rows are scored, in Arrow batches.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel, DecisionTreeClassifier, RandomForestClassifier,
-)
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.models.common import positive_probability, scored, with_vector
-from lapsewise.session import shared_dir
-
-MAX_BINS = 255
-UNLIMITED_DEPTH = 30
-
-
-def decision_tree(depth: int, min_leaf: int = 5, impurity: str = "entropy", seed: int = 42):
-    return DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=min(depth, UNLIMITED_DEPTH),
-                                  minInstancesPerNode=min_leaf, impurity=impurity, maxBins=MAX_BINS,
-                                  seed=seed)
-
-
-def random_forest(trees: int, depth: int | None, features: str, min_leaf: int = 1,
-                  impurity: str = "gini", subsample: float = 1.0, bootstrap: bool = True,
-                  seed: int = 42, node_memory_mb: int = 1024) -> RandomForestClassifier:
-    """A forest; ``node_memory_mb`` lets MLlib aggregate more nodes per pass
-    over the data and node IDs are cached, which matters for deep trees."""
-    return RandomForestClassifier(
-        featuresCol="fv", labelCol="label", numTrees=trees,
-        maxDepth=UNLIMITED_DEPTH if depth is None else min(depth, UNLIMITED_DEPTH),
-        featureSubsetStrategy=features, minInstancesPerNode=min_leaf, impurity=impurity,
-        subsamplingRate=subsample, bootstrap=bootstrap, maxBins=MAX_BINS, seed=seed,
-        maxMemoryInMB=node_memory_mb, cacheNodeIds=True)
-
-
-def fit(estimator, train: DataFrame, col: str = "features"):
-    return estimator.fit(with_vector(train, col))
-
-
-def score(model, rows: DataFrame, col: str = "features") -> DataFrame:
-    return scored(model.transform(with_vector(rows, col)), positive_probability())
-
-
-def probability(model, rows: DataFrame, col: str = "features") -> DataFrame:
-    """Rows with a ``p_churn`` column added (other columns kept)."""
-    return model.transform(with_vector(rows, col)).withColumn("p_churn", positive_probability()) \
-        .drop("fv", "rawPrediction", "probability", "prediction")
-
-
-def node_table(spark: SparkSession, model) -> DataFrame:
-    """The saved node table of a single tree (id, children, split, counts)."""
-    base = os.path.join(shared_dir(spark), "models", uuid.uuid4().hex)
-    model.write().overwrite().save(base)
-    data = spark.read.parquet(os.path.join(base, "data"))
-    if "treeID" in data.columns:
-        data = data.select("treeID", "nodeData.*")
-    return data
-
-
-def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, dict]:
-    """Node id -> {feature, threshold, left, right, gain} for a fitted tree
-    (a bounded table: at most 2^(depth+1) nodes)."""
-    rows = node_table(spark, model).select(
-        "id", "leftChild", "rightChild", "gain", "split.featureIndex",
-        F.get(F.col("split.leftCategoriesOrThreshold"), 0).alias("threshold")).collect()
-    return {r["id"]: {"left": r["leftChild"], "right": r["rightChild"], "gain": r["gain"],
-                      "feature": r["featureIndex"], "threshold": r["threshold"]} for r in rows}
+from lapsewise.models.common import scored
+
+#: Bound on the labelled rows that trees are fitted on.
+FIT_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class TreeParams:
+    """Settings of a tree or forest.
+
+    ``features`` are tried per split (None: all), ``drawn`` is the share of
+    rows drawn with replacement for each tree (None: every row once).
+    """
+
+    trees: int = 1
+    depth: int | None = None
+    features: int | None = None
+    min_leaf: int = 1
+    min_split: int = 2
+    impurity: str = "gini"
+    drawn: float | None = None
+    seed: int = 42
+
+
+class Sample(NamedTuple):
+    """Labelled rows as arrays; ``fold`` is -1 where the rows have no folds."""
+
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray
+
+    def where(self, keep: np.ndarray) -> Sample:
+        return Sample(self.x[keep], self.y[keep], self.fold[keep])
+
+
+class Tree(NamedTuple):
+    """Node arrays, the root first; ``left`` is -1 at leaves and ``share`` is the churned share."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray
+    gain: np.ndarray
+
+
+def take_sample(train: DataFrame, rows: int = FIT_ROWS, col: str = "features") -> Sample:
+    """About ``rows`` training rows, chosen by a hash of the ID, in ID order."""
+    share = rows / max(train.count(), 1)
+    draw = F.pmod(F.xxhash64("distributor_id", F.lit(3)), F.lit(1_000_000)) / 1e6
+    fold = F.col("fold") if "fold" in train.columns else F.lit(-1)
+    found = train.where(draw < share).select("distributor_id", "label", fold.alias("fold"), F.col(col).alias("x")).toPandas()
+    found = found.sort_values("distributor_id")
+    x = np.array(found["x"].tolist(), dtype=np.float64).reshape(len(found), -1)
+    return Sample(x, found["label"].to_numpy(np.int64), found["fold"].to_numpy(np.int64))
+
+
+def _impurity(churned: np.ndarray, n: np.ndarray, kind: str) -> np.ndarray:
+    """Impurity of groups, times their number of rows."""
+    p = churned / n
+    if kind == "gini":
+        return 2 * n * p * (1 - p)
+    q = 1 - p
+    return -n * (p * np.log2(np.where(p > 0, p, 1)) + q * np.log2(np.where(q > 0, q, 1)))
+
+
+def _best_split(x: np.ndarray, y: np.ndarray, features: np.ndarray, params: TreeParams) -> tuple[int, float, float] | None:
+    """Feature, threshold and gain of the purest split that leaves enough rows on both sides."""
+    n, leaf = len(y), params.min_leaf
+    order = np.argsort(x[:, features], axis=0, kind="stable")
+    values, churned = x[order, features], np.cumsum(y[order], axis=0)
+    # A split after the i-th smallest value, where the next one is larger.
+    low, high = values[leaf - 1:n - leaf], values[leaf:n - leaf + 1]
+    if not (high > low).any():
+        return None
+    on_left, total = np.arange(leaf, n - leaf + 1)[:, None], churned[-1, 0]
+    left = churned[leaf - 1:n - leaf]
+    rest = _impurity(left, on_left, params.impurity) + _impurity(total - left, n - on_left, params.impurity)
+    rest = np.where(high > low, rest, np.inf).T
+    f, at = np.unravel_index(np.argmin(rest), rest.shape)
+    middle = low[at, f] / 2 + high[at, f] / 2
+    threshold = middle if low[at, f] <= middle < high[at, f] else low[at, f]
+    return int(features[f]), float(threshold), float(max(_impurity(total, n, params.impurity) - rest[f, at], 0.0))
+
+
+def grow(sample: Sample, params: TreeParams, number: int = 0) -> Tree:
+    """The tree with this number in the forest; it depends on nothing but the arguments."""
+    rng = np.random.default_rng([params.seed, number])
+    x, y = sample.x, sample.y
+    if params.drawn is not None and len(y):
+        drawn = rng.integers(0, len(y), max(1, round(params.drawn * len(y))))
+        x, y = x[drawn], y[drawn]
+    every = np.arange(x.shape[1])
+    nodes = [[-1, 0.0, -1, -1, y.mean() if len(y) else 0.0, 0.0]]
+    open_nodes = [(0, np.arange(len(y)), 0)]
+    while open_nodes:
+        node, rows, depth = open_nodes.pop()
+        if (len(rows) < max(params.min_split, 2 * params.min_leaf) or depth == params.depth
+                or nodes[node][4] in (0.0, 1.0)):
+            continue
+        if params.features is None or params.features >= len(every):
+            found = _best_split(x[rows], y[rows], every, params)
+        else:
+            mixed = rng.permutation(every)
+            found = (_best_split(x[rows], y[rows], mixed[:params.features], params)
+                     or _best_split(x[rows], y[rows], mixed[params.features:], params))
+        if found is None:
+            continue
+        feature, threshold, gain = found
+        goes_left = x[rows, feature] <= threshold
+        nodes[node][:4] = feature, threshold, len(nodes), len(nodes) + 1
+        nodes[node][5] = gain
+        for part in (rows[goes_left], rows[~goes_left]):
+            open_nodes.append((len(nodes), part, depth + 1))
+            nodes.append([-1, 0.0, -1, -1, y[part].mean(), 0.0])
+    columns = list(zip(*nodes))
+    return Tree(*[np.array(c, dtype=t) for c, t in zip(columns, (np.int32, float, np.int32, np.int32, float, float))])
+
+
+def churned_share(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Churned share of each row's leaf, or of its node at ``depth``."""
+    node, level = np.zeros(len(x), dtype=np.int64), 0
+    while level != depth:
+        inner = np.flatnonzero(tree.left[node] >= 0)
+        if not len(inner):
+            break
+        at = node[inner]
+        node[inner] = np.where(x[inner, tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
+        level += 1
+    return tree.share[node]
+
+
+def auc(y: np.ndarray, p: np.ndarray) -> float | None:
+    """Area under the ROC curve, ties counting half; None without both classes."""
+    churned = int(y.sum())
+    stayed = len(y) - churned
+    if not churned or not stayed:
+        return None
+    _, place, counts = np.unique(p, return_inverse=True, return_counts=True)
+    ranks = np.cumsum(counts) - (counts - 1) / 2
+    return float((ranks[place][y == 1].sum() - churned * (churned + 1) / 2) / (churned * stayed))
+
+
+def _fold_scores(spark: SparkSession, sample: Sample, jobs: Sequence[tuple], score: Callable) -> list[tuple[int, int, float | None]]:
+    """``candidate, fold, auc`` from ``score(fit rows, held-out rows, job)`` for each fold and job, a task for each."""
+    folds = sorted(set(sample.fold.tolist()))
+    tasks = [(job, fold) for job in jobs for fold in folds]
+    shared = spark.sparkContext.broadcast((sample, tasks))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, todo = shared.value
+        for batch in batches:
+            for i in batch["id"]:
+                job, fold = todo[i]
+                held = rows.fold == fold
+                found = score(rows.where(~held), rows.where(held), job)
+                yield pd.DataFrame([(c, fold, a) for c, a in found], columns=["candidate", "fold", "auc"])
+
+    found = spark.range(0, len(tasks), 1, max(len(tasks), 1)).mapInPandas(run, "candidate int, fold int, auc double").collect()
+    return sorted((r["candidate"], r["fold"], None if r["auc"] is None or np.isnan(r["auc"]) else r["auc"]) for r in found)
+
+
+def cross_validate(spark: SparkSession, sample: Sample, candidates: Sequence[TreeParams]) -> list[tuple[int, int, float | None]]:
+    """Held-out ROC-AUC of every candidate on every fold: ``candidate, fold, auc``.
+
+    Candidates that differ only in the number of trees share one forest: the
+    smaller ones are its first trees.
+    """
+    forests: dict[TreeParams, list[tuple[int, int]]] = {}
+    for number, c in enumerate(candidates):
+        forests.setdefault(replace(c, trees=0), []).append((c.trees, number))
+
+    def score(fit_rows: Sample, held: Sample, job: tuple) -> list[tuple[int, float | None]]:
+        params, sizes = job
+        total, done, out = np.zeros(len(held.y)), 0, []
+        for size, number in sorted(sizes):
+            for tree in range(done, size):
+                total += churned_share(grow(fit_rows, params, tree), held.x)
+            done = size
+            out.append((number, auc(held.y, total / size)))
+        return out
+
+    return _fold_scores(spark, sample, list(forests.items()), score)
+
+
+def depth_scores(spark: SparkSession, sample: Sample, params: TreeParams, depths: Sequence[int]) -> list[tuple[int, int, float | None]]:
+    """``depth, fold, auc`` from one tree per fold, cut at each depth."""
+    deepest = replace(params, depth=max(depths))
+
+    def score(fit_rows: Sample, held: Sample, job: TreeParams) -> list[tuple[int, float | None]]:
+        tree = grow(fit_rows, job)
+        return [(d, auc(held.y, churned_share(tree, held.x, d))) for d in depths]
+
+    return _fold_scores(spark, sample, [deepest], score)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Fitted trees; their size is bounded by the sample's and their number."""
+
+    spark: SparkSession
+    trees: list[Tree]
+
+    def probability(self, features: Column) -> Column:
+        """Mean churned share of the row's leaves."""
+        shared = self.spark.sparkContext.broadcast(self.trees)
+
+        @F.pandas_udf("double")
+        def mean_share(rows: pd.Series) -> pd.Series:
+            x = np.array(rows.tolist(), dtype=np.float64).reshape(len(rows), -1)
+            return pd.Series(sum(churned_share(tree, x) for tree in shared.value) / len(shared.value), dtype="float64")
+
+        return mean_share(features)
+
+    def transform(self, rows: DataFrame, col: str = "features") -> DataFrame:
+        return scored(rows.withColumn("p_churn", self.probability(F.col(col))), F.col("p_churn"))
+
+    def importances(self, n_features: int) -> list[float]:
+        """Share of each feature in the trees' gains, each tree counting alike; they sum to 1."""
+        gains = np.array([np.bincount(t.feature[t.left >= 0], t.gain[t.left >= 0], n_features) for t in self.trees])
+        sums = gains.sum(axis=1, keepdims=True)
+        mean = (gains / np.where(sums > 0, sums, 1)).mean(axis=0)
+        return [float(v) for v in mean / (mean.sum() or 1)]
 
 
-def rule_paths(nodes: dict[int, dict], names: list[str], max_depth: int = 3):
-    """(path, depth, conditions) for every node down to ``max_depth``."""
-    out = []
-    stack = [(0, "", 0, [])]
-    while stack:
-        nid, path, depth, conds = stack.pop()
-        out.append((path or "root", depth, conds))
-        node = nodes[nid]
-        if depth >= max_depth or node["left"] is None or node["left"] < 0:
-            continue
-        f, thr = node["feature"], node["threshold"]
-        stack.append((node["right"], (path + ".R").lstrip("."), depth + 1, conds + [(f, ">", thr)]))
-        stack.append((node["left"], (path + ".L").lstrip("."), depth + 1, conds + [(f, "<=", thr)]))
-    return sorted(out, key=lambda t: (t[1], t[0]))
+def fit(spark: SparkSession, sample: Sample, params: TreeParams) -> Forest:
+    """Grow the trees of a forest side by side."""
+    shared = spark.sparkContext.broadcast(sample)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                tree = grow(shared.value, params, int(number))
+                yield pd.DataFrame({"number": [number]} | {k: [v] for k, v in tree._asdict().items()})
 
-def rule_column(conds, col: str = "features") -> Column:
-    out = F.lit(True)
-    for f, op, thr in conds:
-        x = F.col(col)[f]
-        out = out & ((x <= F.lit(thr)) if op == "<=" else (x > F.lit(thr)))
-    return out
+    schema = ("number int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
+              "share array<double>, gain array<double>")
+    tasks = min(params.trees, spark.sparkContext.defaultParallelism)
+    grown = spark.range(0, params.trees, 1, tasks).mapInPandas(run, schema).toPandas().sort_values("number")
+    return Forest(spark, [Tree(*row) for row in grown[list(Tree._fields)].itertuples(index=False)])
 
 
-def tree_rules(spark: SparkSession, model, train: DataFrame, names: list[str],
-               max_depth: int = 3, col: str = "features") -> DataFrame:
+def tree_rules(tree: Tree, train: DataFrame, names: list[str], max_depth: int = 3, col: str = "features") -> DataFrame:
     """Top levels of a tree as readable rules with support and churn rate,
     all counted in one aggregate over the training rows."""
-    paths = rule_paths(tree_nodes(spark, model), names, max_depth)
-    aggs = []
-    for i, (_, _, conds) in enumerate(paths):
-        c = rule_column(conds, col)
-        aggs += [F.count_if(c).alias(f"n{i}"), F.count_if(c & (F.col("label") == 1)).alias(f"c{i}")]
-    counts = train.agg(*aggs).first()
+    found, todo = [], [(0, [], [])]
+    while todo:
+        node, turns, conditions = todo.pop()
+        found.append((turns, conditions))
+        if len(turns) < max_depth and tree.left[node] >= 0:
+            split = int(tree.feature[node]), float(tree.threshold[node])
+            todo += [(tree.left[node], [*turns, "L"], [*conditions, (*split, "<=")]),
+                     (tree.right[node], [*turns, "R"], [*conditions, (*split, ">")])]
+    found.sort(key=lambda rule: (len(rule[0]), rule[0]))
+    counts = []
+    for i, (_, conditions) in enumerate(found):
+        fits = F.lit(True)
+        for f, threshold, side in conditions:
+            fits = fits & ((F.col(col)[f] <= threshold) if side == "<=" else (F.col(col)[f] > threshold))
+        counts += [F.count_if(fits).alias(f"n{i}"), F.count_if(fits & (F.col("label") == 1)).alias(f"churned{i}")]
+    row = train.agg(*counts).first()
     data = []
-    for i, (path, depth, conds) in enumerate(paths):
-        text = " AND ".join(f"{names[f]} {op} {thr!r}" for f, op, thr in conds) or "all rows"
-        n, c = counts[f"n{i}"], counts[f"c{i}"]
-        data.append((path, depth, text, int(n), (c / n) if n else None))
-    return spark.createDataFrame(data, "node_path string, depth int, rule string, support bigint, "
-                                       "churn_rate double")
-
-
-def importances(model) -> list[float]:
-    return [float(v) for v in model.featureImportances.toArray()]
-
-
-
-def forest_tables(spark: SparkSession, model) -> list[dict]:
-    """Per tree of a fitted forest: node arrays (feature, threshold, children,
-    class-1 share).  The table has the size of the model, which MLlib itself
-    broadcasts to score."""
-    import numpy as np
-    rows = node_table(spark, model).select(
-        "treeID", "id", "leftChild", "rightChild", F.col("split.featureIndex").alias("f"),
-        F.get(F.col("split.leftCategoriesOrThreshold"), 0).alias("thr"), "impurityStats").collect()
-    by_tree: dict[int, list] = {}
-    for r in rows:
-        by_tree.setdefault(r["treeID"], []).append(r)
-    out = []
-    for t in sorted(by_tree):
-        nodes = sorted(by_tree[t], key=lambda r: r["id"])
-        size = nodes[-1]["id"] + 1
-        arr = {k: np.zeros(size) for k in ("thr", "p1")}
-        arr.update({k: np.full(size, -1, dtype=np.int64) for k in ("left", "right", "f")})
-        for r in nodes:
-            i = r["id"]
-            arr["left"][i], arr["right"][i] = r["leftChild"], r["rightChild"]
-            arr["f"][i] = r["f"] if r["f"] is not None else -1
-            arr["thr"][i] = r["thr"] if r["thr"] is not None else 0.0
-            stats = r["impurityStats"] or [0.0, 0.0]
-            total = float(sum(stats))
-            arr["p1"][i] = (stats[1] / total) if total > 0 and len(stats) > 1 else 0.0
-        out.append(arr)
-    return out
-
-
-def prefix_probabilities(tables: list[dict], rows: DataFrame, sizes: list[int],
-                         col: str = "features") -> DataFrame:
-    """Class-1 probability of the forests made of the first k trees, for each
-    k in ``sizes`` (columns ``p_<k>``), scored in Arrow batches."""
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        for pdf in batches:
-            x = np.array(pdf[col].tolist(), dtype=np.float64).reshape(len(pdf), -1)
-            acc = np.zeros(len(pdf))
-            out = {}
-            for i, t in enumerate(tables, start=1):
-                node = np.zeros(len(pdf), dtype=np.int64)
-                rows_idx = np.arange(len(pdf))
-                while True:
-                    active = t["left"][node] >= 0
-                    if not active.any():
-                        break
-                    a = node[active]
-                    go_left = x[rows_idx[active], t["f"][a]] <= t["thr"][a]
-                    node[active] = np.where(go_left, t["left"][a], t["right"][a])
-                acc += t["p1"][node]
-                if i in sizes:
-                    out[f"p_{i}"] = acc / i
-            yield pd.concat([pdf.drop(columns=[col]).reset_index(drop=True),
-                             pd.DataFrame(out)], axis=1)
-
-    keep = [c for c in rows.columns if c != col]
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != col]
-                       + [f"p_{k} double" for k in sizes])
-    return rows.select(*keep, col).mapInPandas(run, schema)
+    for i, (turns, conditions) in enumerate(found):
+        rule = " AND ".join(f"{names[f]} {side} {threshold!r}" for f, threshold, side in conditions) or "all rows"
+        n = row[f"n{i}"]
+        data.append((".".join(turns) or "root", len(turns), rule, n, row[f"churned{i}"] / n if n else None))
+    return train.sparkSession.createDataFrame(data, "node_path string, depth int, rule string, support bigint, churn_rate double")

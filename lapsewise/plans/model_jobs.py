@@ -9,25 +9,23 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lapsewise.functions.ranking import global_rank, ntile_of_rank
 from lapsewise.models import adaboost, boosting, knn, logistic, naive_bayes, shap, svm, trees
-from lapsewise.models.common import scored, train_rows, with_vector
+from lapsewise.models.common import scored, train_rows
 from lapsewise.models.evaluation import fold_auc
 from lapsewise.operators import prep, searchlog
 from lapsewise.operators.scoring import roc_auc
 from lapsewise.plans import common, prep_jobs
 from lapsewise.schemas import MODEL_FEATURES
+from lapsewise.sources.tables import replace_table
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,50 +155,50 @@ def _sweep_table(spark: SparkSession, values: list[float], means: list[float], s
     return spark.createDataFrame(data, "value double, mean_auc double, best boolean")
 
 
-def _cv_mean_auc(train: DataFrame, folds: DataFrame, estimator, grid, parallelism: int = 4):
-    data = with_vector(train.join(folds.select("distributor_id", "fold"), "distributor_id"))
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                       metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=prep.FOLDS,
-                        parallelism=parallelism, seed=prep.SPLIT_SEED)
-    return cv.fit(data)
+TREE = trees.TreeParams(min_leaf=5, min_split=10, impurity="entropy")
 
 
-def _depth_sweep(rows: DataFrame):
-    train = train_rows(rows)
-    est = trees.decision_tree(5)
-    grid = ParamGridBuilder().addGrid(est.maxDepth, DEPTHS).build()
-    cv = _cv_mean_auc(train, _folds(rows), est, grid)
-    means = list(cv.avgMetrics)
-    best = max(range(len(DEPTHS)), key=lambda i: (means[i], -DEPTHS[i]))
-    return DEPTHS, means, DEPTHS[best]
+def _sample(rows: DataFrame) -> trees.Sample:
+    """Bounded sample of the training rows with their folds."""
+    return trees.take_sample(train_rows(rows).join(_folds(rows).select("distributor_id", "fold"), "distributor_id"))
+
+
+def _depth_means(spark: SparkSession, sample: trees.Sample) -> list[float]:
+    found: dict[int, list[float]] = {d: [] for d in DEPTHS}
+    for depth, _, auc in trees.depth_scores(spark, sample, TREE, DEPTHS):
+        if auc is not None:
+            found[depth].append(auc)
+    return [float(np.mean(found[d])) if found[d] else 0.0 for d in DEPTHS]
+
+
+def _best_depth(spark: SparkSession, sample: trees.Sample) -> int:
+    means = _depth_means(spark, sample)
+    return DEPTHS[means.index(max(means))]
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    depths, means, _ = _depth_sweep(_prepared(spark, data_dir))
-    return _sweep_table(spark, depths, means)
+    return _sweep_table(spark, DEPTHS, _depth_means(spark, _sample(_prepared(spark, data_dir))))
 
 
-def _decision_tree_model(rows: DataFrame, depth: int | None = None):
-    depth = depth or _depth_sweep(rows)[2]
-    return trees.fit(trees.decision_tree(depth), train_rows(rows))
+def _decision_tree_model(spark: SparkSession, sample: trees.Sample) -> trees.Forest:
+    return trees.fit(spark, sample, replace(TREE, depth=_best_depth(spark, sample)))
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    return trees.score(_decision_tree_model(rows), rows)
+    return _decision_tree_model(spark, _sample(rows)).transform(rows)
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    return trees.tree_rules(spark, _decision_tree_model(rows), train_rows(rows), MODEL_FEATURES)
+    return trees.tree_rules(_decision_tree_model(spark, _sample(rows)).trees[0], train_rows(rows), MODEL_FEATURES)
 
 
 def bagged_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    depth = _depth_sweep(rows)[2]
-    est = trees.random_forest(50, depth, "all", min_leaf=1, impurity="entropy", subsample=0.8)
-    return trees.score(trees.fit(est, train_rows(rows)), rows)
+    sample = _sample(rows)
+    params = trees.TreeParams(trees=50, depth=_best_depth(spark, sample), impurity="entropy", drawn=0.8)
+    return trees.fit(spark, sample, params).transform(rows)
 
 
 GRID = [dict(trees=t, depth=d, features=f, min_leaf=m)
@@ -219,107 +217,47 @@ def random_candidates(n: int = 20, seed: int = prep.SPLIT_SEED) -> list[dict]:
     return out
 
 
-def _features_per_split(name: str) -> str:
-    """Features tried per split, as a count: with 11 features square root and
-    log2 both mean 3 (rounded down), fractions are rounded down too."""
+def _features_per_split(name: str) -> int:
+    """Features tried per split, rounded down: with 11 features square root
+    and log2 both mean 3."""
     n = len(MODEL_FEATURES)
     if name == "sqrt":
-        return str(int(math.sqrt(n)))
+        return int(math.sqrt(n))
     if name == "log2":
-        return str(int(math.log2(n)))
-    return str(max(1, int(float(name) * n)))
-
-
-def _forest(c: dict):
-    leaf = max(c["min_leaf"], math.ceil(c.get("min_split", 2) / 2))
-    return trees.random_forest(c["trees"], c["depth"], _features_per_split(c["features"]), min_leaf=leaf)
+        return int(math.log2(n))
+    return max(1, int(float(name) * n))
 
 
-def _forest_key(c: dict) -> tuple:
-    """Settings that define the fitted forest apart from its tree count."""
-    leaf = max(c["min_leaf"], math.ceil(c.get("min_split", 2) / 2))
-    return (c["depth"], _features_per_split(c["features"]), leaf)
+def _forest(c: dict) -> trees.TreeParams:
+    return trees.TreeParams(trees=c["trees"], depth=c["depth"], features=_features_per_split(c["features"]),
+                            min_leaf=c["min_leaf"], min_split=c.get("min_split", 2), drawn=1.0)
 
 
-def _forest_search(spark: SparkSession, rows: DataFrame, candidates: list[dict], search: str,
-                   out_dir: str, parallelism: int = 4):
+def _forest_search(spark: SparkSession, sample: trees.Sample, candidates: list[dict], search: str,
+                   out_dir: str) -> trees.Forest:
     """Cross-validate every candidate on the stratified folds, record the
-    settings and fold scores, and refit the winner on all training rows.
-
-    Candidates that differ only in tree count share one forest per fold with
-    the largest count: a forest of k trees is scored as the first k trees
-    (trees are drawn independently), and settings that resolve to the same
-    forest (square root and log2 of 11 features are both 3) are fitted once.
-    Fits run on a small thread pool (concurrent Spark jobs, as MLlib's
-    ``CrossValidator`` does); all held-out scores are ranked in one AUC pass.
-    """
-    train = train_rows(rows)
-    data = train.join(_folds(rows).select("distributor_id", "fold"), "distributor_id").cache()
-    groups: dict[tuple, list[int]] = {}
-    for i, c in enumerate(candidates):
-        groups.setdefault(_forest_key(c), []).append(i)
-    tasks = [(key, f) for key in groups for f in range(prep.FOLDS)]
-
-    def fit_one(task):
-        key, f = task
-        depth, feats, leaf = key
-        n_trees = max(candidates[i]["trees"] for i in groups[key])
-        est = trees.random_forest(n_trees, depth, feats, min_leaf=leaf)
-        return key, f, trees.fit(est, data.filter(F.col("fold") != f))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit_one, tasks))
-    held_parts = []
-    for key, f, model in fitted:
-        sizes = sorted({candidates[i]["trees"] for i in groups[key]})
-        probs = trees.prefix_probabilities(trees.forest_tables(spark, model),
-                                           data.filter(F.col("fold") == f).select("label", "features"), sizes)
-        for i in groups[key]:
-            held_parts.append(probs.select(F.lit(i).alias("candidate_no"), F.lit(f).alias("fold"), "label",
-                                           F.col(f"p_{candidates[i]['trees']}").alias("p_churn")))
-    aucs = {(r["candidate_no"], r["fold"]): r["roc_auc"]
-            for r in roc_auc(_union(held_parts), keys=("candidate_no", "fold")).collect()}
-    log = [(search, i, f, json.dumps(c), aucs.get((i, f)))
-           for i, c in enumerate(candidates) for f in range(prep.FOLDS)]
-    trials = spark.createDataFrame(log, "search string, candidate_no int, fold int, params string, "
-                                        "score double")
-    trials.write.mode("overwrite").parquet(os.path.join(out_dir, "search_logs", search))
-    data.unpersist()
-    return _refit_best(trials, candidates, train, search)
-
-
-def _refit_best(trials: DataFrame, candidates: list[dict], train: DataFrame, search: str):
+    settings and fold scores, and refit the winner on all training rows."""
+    scores = trees.cross_validate(spark, sample, [_forest(c) for c in candidates])
+    log = [(search, i, fold, json.dumps(candidates[i]), auc) for i, fold, auc in scores]
+    trials = replace_table(
+        spark.createDataFrame(log, "search string, candidate_no int, fold int, params string, score double"),
+        f"{out_dir}/search_logs/{search}")
     best = searchlog.best_candidate(trials).first()
     winner = candidates[best["candidate_no"]]
     print(f"{search}: candidate {best['candidate_no']} {winner} mean ROC-AUC {best['mean_score']:.4f}")
-    return trees.fit(_forest(winner), train)
-
-
-def _searched_forest(spark: SparkSession, rows: DataFrame, candidates: list[dict], search: str,
-                     out_dir: str):
-    """The winner of a search, refitted; reuses the recorded search log of
-    this input when the search already ran."""
-    path = os.path.join(out_dir, "search_logs", search)
-    try:
-        trials = spark.read.parquet(path)
-        if trials.count() == len(candidates) * prep.FOLDS:
-            return _refit_best(trials, candidates, train_rows(rows), search)
-    except AnalysisException:
-        pass
-    return _forest_search(spark, rows, candidates, search, out_dir)
+    return trees.fit(spark, sample, _forest(winner))
 
 
 def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    model = _forest_search(spark, rows, GRID, "grid_forest", common.warehouse_dir(spark, data_dir))
-    return trees.score(model, rows)
+    out_dir = common.warehouse_dir(spark, data_dir)
+    return _forest_search(spark, _sample(rows), GRID, "grid_forest", out_dir).transform(rows)
 
 
 def random_forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    model = _forest_search(spark, rows, random_candidates(), "random_forest",
-                           common.warehouse_dir(spark, data_dir))
-    return trees.score(model, rows)
+    out_dir = common.warehouse_dir(spark, data_dir)
+    return _forest_search(spark, _sample(rows), random_candidates(), "random_forest", out_dir).transform(rows)
 
 
 # ---------------------------------------------------------------- knn and svm
@@ -374,18 +312,18 @@ def svm_c_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     fmap = svm.fourier_map(gamma)
     z = svm.mapped(fmap, train.join(folds, "distributor_id"), keep=("fold",)).cache()
     sizes = {r["fold"]: r["n"] for r in z.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    means = []
-    for c in SVM_C:
-        aucs = []
-        for f in range(3):
-            fit = z.filter(F.col("fold") != f)
-            model = svm.fit_linear_margin(fit, c, sum(n for k, n in sizes.items() if k != f))
-            held = model.transform(z.filter(F.col("fold") == f)).select(
-                F.lit("x").alias("model"), "label",
-                vector_to_array("rawPrediction")[1].alias("p_churn"))
-            aucs.append(roc_auc(held).first()["roc_auc"])
-        ok = [a for a in aucs if a is not None]
-        means.append(float(np.mean(ok)) if ok else 0.0)
+
+    def held_out_auc(task: tuple[float, int]) -> float | None:
+        c, f = task
+        model = svm.fit_linear_margin(z.filter(F.col("fold") != f), c, sum(n for k, n in sizes.items() if k != f))
+        held = model.transform(z.filter(F.col("fold") == f)).select(
+            F.lit("x").alias("model"), "label", vector_to_array("rawPrediction")[1].alias("p_churn"))
+        return roc_auc(held).first()["roc_auc"]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        aucs = list(pool.map(held_out_auc, [(c, f) for c in SVM_C for f in range(3)]))
+    by_c = [[a for a in aucs[3 * i:3 * i + 3] if a is not None] for i in range(len(SVM_C))]
+    means = [float(np.mean(found)) if found else 0.0 for found in by_c]
     z.unpersist()
     return _sweep_table(spark, SVM_C, means)
 
@@ -417,15 +355,14 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         oof[name] = _union(parts)
         full[name] = models[k].predict(rows.select("distributor_id", "features")).select(
             "distributor_id", F.col("p_churn").alias(name))
-    parts = []
+    sample = trees.take_sample(train)
+    p_forest = None
     for f in range(k):
-        model = trees.fit(_forest(STACK_FOREST), train.filter(F.col("fold") != f))
-        parts.append(trees.probability(model, train.filter(F.col("fold") == f).select(
-            "distributor_id", "features")).select("distributor_id", F.col("p_churn").alias("p_rf")))
-    oof["p_rf"] = _union(parts)
-    forest = trees.fit(_forest(STACK_FOREST), train)
-    full["p_rf"] = trees.probability(forest, rows.select("distributor_id", "features")).select(
-        "distributor_id", F.col("p_churn").alias("p_rf"))
+        p = trees.fit(spark, sample.where(sample.fold != f), _forest(STACK_FOREST)).probability(F.col("features"))
+        p_forest = F.when(F.col("fold") == f, p) if p_forest is None else p_forest.when(F.col("fold") == f, p)
+    oof["p_rf"] = train.select("distributor_id", p_forest.alias("p_rf"))
+    forest = trees.fit(spark, sample, _forest(STACK_FOREST))
+    full["p_rf"] = rows.select("distributor_id", forest.probability(F.col("features")).alias("p_rf"))
     names = ["p_rf", "p_xgb", "p_lgb"]
 
     def meta_input(base: DataFrame, probs: dict) -> DataFrame:
@@ -485,18 +422,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     (split counts), ranked within each model."""
     rows = _prepared(spark, data_dir)
     out_dir = common.warehouse_dir(spark, data_dir)
-    tree = _decision_tree_model(rows)
-    grid = _searched_forest(spark, rows, GRID, "grid_forest", out_dir)
-    rand = _searched_forest(spark, rows, random_candidates(), "random_forest", out_dir)
+    sample = _sample(rows)
+    tree = _decision_tree_model(spark, sample)
+    grid = _forest_search(spark, sample, GRID, "grid_forest", out_dir)
+    rand = _forest_search(spark, sample, random_candidates(), "random_forest", out_dir)
 
-    def test_auc(model) -> float:
-        sc = trees.score(model, rows).filter(F.col("split") == "test")
+    def test_auc(model: trees.Forest) -> float:
+        sc = model.transform(rows).filter(F.col("split") == "test")
         return roc_auc(sc.withColumn("model", F.lit("x"))).first()["roc_auc"] or 0.0
 
     forest, forest_name = (grid, "rf_grid") if test_auc(grid) > test_auc(rand) else (rand, "rf_random")
     reg = _early_stopped(rows, REGULARIZED_PARAMS, "regularized_boosting")
     leaf = _early_stopped(rows, LEAFWISE_PARAMS, "leafwise_boosting")
-    tables = [("decision_tree", trees.importances(tree)), (forest_name, trees.importances(forest)),
+    tables = [("decision_tree", tree.importances(len(MODEL_FEATURES))), (forest_name, forest.importances(len(MODEL_FEATURES))),
               ("regularized_boosting", list(reg.gain_importance())),
               ("leafwise_boosting", list(leaf.split_counts()))]
     data = []
