@@ -207,3 +207,36 @@ def distributor_features(lines: DataFrame, as_of: dt.date | str | None = None,
         F.datediff("last_order_date", "first_order_date").cast("int").alias("customer_lifespan_days"),
         (F.col("recency_days") > horizon).cast("int").alias("churned"),
     ).select(*FEATURE_COLUMNS)
+
+
+def churn_forecast_label(lines: DataFrame, as_of: dt.date | str, horizon: int = CHURN_HORIZON_DAYS) -> DataFrame:
+    """Features from before ``as_of`` with a label from after it.
+
+    ``churned_next_90d`` is 1 if the distributor orders nothing in the
+    ``horizon`` days from ``as_of``, so a model trained on it forecasts.
+    """
+    start = F.lit(as_of).cast("date")
+    ahead = (F.col("invoice_date") >= start.cast("timestamp_ntz")) & (
+        F.col("invoice_date") < F.date_add(start, horizon).cast("timestamp_ntz"))
+    returned = lines.where(ahead).select("distributor_id").distinct().withColumn("returned", F.lit(0))
+    known = distributor_features(lines, as_of=as_of).drop("churned")
+    return known.join(returned, "distributor_id", "left").select(
+        *known.columns, F.coalesce("returned", F.lit(1)).alias("churned_next_90d"))
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of distributors that order in each month after their first order,
+    by month of first order; months without orders are rows too."""
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    months = (lines.where(F.col("invoice_date").isNotNull())
+              .groupBy("distributor_id").agg(F.collect_set(month).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active")))
+    last = active.agg(F.max("month")).scalar()
+    every = (active.where("month = cohort_month").withColumnRenamed("active", "cohort_size")
+             .withColumn("month", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month")))))
+    count = F.coalesce("active", F.lit(0)).cast("long")
+    since = F.months_between("month", "cohort_month").cast("int")
+    return every.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", since.alias("months_since"), "cohort_size", count.alias("active"),
+        ratio_round(F.lit(100) * count, F.col("cohort_size"), 2, out_type="decimal(10,2)").alias("retention_pct"))

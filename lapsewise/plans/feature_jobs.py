@@ -203,3 +203,35 @@ TABLE_COUNTS_SQL = with_ctes(*STORE, body="""SELECT 'order_summary' AS table_nam
   count(*) AS row_count, 7 AS column_count FROM summary
 UNION ALL SELECT 'feature_store', count(*), 19 FROM store""")
 
+
+def churn_forecast_label(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Training rows of a churn forecast: what was known before ``as_of``, and who then stayed away."""
+    return features.churn_forecast_label(common.order_lines(spark, data_dir), as_of)
+
+
+CHURN_FORECAST_LABEL_SQL = with_ctes(RAW_CTE, CLEAN_CTE, features_cte(as_of=AS_OF), body=f"""SELECT
+  * EXCLUDE (churned), CAST(distributor_id NOT IN (
+    SELECT distributor_id FROM order_lines WHERE distributor_id IS NOT NULL
+      AND CAST(invoice_date AS DATE) BETWEEN DATE '{AS_OF}' AND DATE '{AS_OF}' + 89) AS INTEGER) AS churned_next_90d
+FROM (SELECT {FEATURE_COLS} FROM features)""")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distributors of each first-order month still order later."""
+    return features.cohort_retention(common.order_lines(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = with_ctes(RAW_CTE, CLEAN_CTE, """visits AS (
+  SELECT DISTINCT distributor_id, date_trunc('month', invoice_date) AS m
+  FROM order_lines WHERE invoice_date IS NOT NULL
+),
+firsts AS (SELECT distributor_id, min(m) AS c FROM visits GROUP BY distributor_id),
+sizes AS (SELECT c, count(*) AS n FROM firsts GROUP BY c),
+grid AS (SELECT c, n, unnest(generate_series(c, (SELECT max(m) FROM visits), INTERVAL 1 MONTH)) AS m FROM sizes),
+counted AS (
+  SELECT grid.c, grid.m, grid.n, count(v.distributor_id) AS a
+  FROM grid LEFT JOIN (SELECT f.c, v.m, v.distributor_id FROM visits v JOIN firsts f USING (distributor_id)) v
+    ON v.c = grid.c AND v.m = grid.m
+  GROUP BY ALL
+)""", body=f"""SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
+  n AS cohort_size, a AS active, {ratio('100 * a', 'n', 2, 0, 'DECIMAL(10,2)')} AS retention_pct FROM counted""")
