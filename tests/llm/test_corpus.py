@@ -138,6 +138,19 @@ def test_personal_data(docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_phone_numbers_without_a_prefix(spark):
+    # All numbers are made up for the test.
+    texts = [f"tel +1 ({200 + i}) 555-{1000 + i} from 10.0.{i}.7 in room {10 + i % 80}-{i % 90 + 10} on 2024-01-{i % 28 + 1:02d} 10:30" for i in range(200)]
+    wanted = {200: "555-123-4567", 201: "(555) 123-4567", 202: "555.123.4567"}
+    texts += [f"call {v} on 2023-11-05 12:00 or +1 (275) 555-5927" for v in wanted.values()]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        phones = [s for s in found[i]["spans"].split(",") if s.startswith("phone")]
+        values = [text[int(a):int(b)] for _, a, b in (s.split(":") for s in phones)]
+        assert values == ([wanted[i], "+1 (275) 555-5927"] if i in wanted else [f"+1 ({200 + i}) 555-{1000 + i}"])
+        assert found[i]["n_phone"] == 1
+
+
 def test_pieces_equal_the_library(docs, none):
     path = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
