@@ -4,12 +4,12 @@ A training set here has one row per distributor.  Trees are fitted on a
 sample of about ``FIT_ROWS`` of them (all, if there are fewer), which every
 task receives as arrays, so that many trees, folds and candidates grow at the
 same time.  Thresholds are exact midpoints between values of the sample.  All
-rows are scored, in Arrow batches.
+rows are scored, in Arrow batches, also those held out in cross-validation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -53,6 +53,13 @@ class Sample(NamedTuple):
         return Sample(self.x[keep], self.y[keep], self.fold[keep])
 
 
+class Training(NamedTuple):
+    """A sample to grow trees on, and all training rows if the sample lacks some."""
+
+    sample: Sample
+    rows: DataFrame | None
+
+
 class Tree(NamedTuple):
     """Node arrays, the root first; ``left`` is -1 at leaves and ``share`` is the churned share."""
 
@@ -161,57 +168,77 @@ def auc(y: np.ndarray, p: np.ndarray) -> float | None:
     return float((ranks[place][y == 1].sum() - churned * (churned + 1) / 2) / (churned * stayed))
 
 
-def _fold_scores(spark: SparkSession, sample: Sample, jobs: Sequence[tuple], score: Callable) -> list[tuple[int, int, float | None]]:
-    """``candidate, fold, auc`` from ``score(fit rows, held-out rows, job)`` for each fold and job, a task for each."""
+def _shares(grown: Iterable[Tree], x: np.ndarray, points: Sequence[tuple[int, int | None]]) -> list[np.ndarray]:
+    """Each row's mean churned share at every point: in the first so many trees, cut at a depth."""
+    total, found = {depth: np.zeros(len(x)) for _, depth in points}, {}
+    for done, tree in enumerate(grown, 1):
+        for depth in total:
+            total[depth] += churned_share(tree, x, depth)
+        found |= {(n, depth): total[depth] / n for n, depth in points if n == done}
+    return [found[point] for point in points]
+
+
+def _fold_scores(spark: SparkSession, sample: Sample, jobs: Sequence[tuple[TreeParams, list[tuple]]],
+                 rows: DataFrame | None) -> list[tuple[int, int, float | None]]:
+    """``candidate, fold, auc`` for each fold and job.
+
+    A job is a forest and its points: candidate, number of trees and depth.
+    Held-out rows are those of ``rows``.  Without it they are the sample's,
+    and each forest is grown and scored in a task.
+    """
     folds = sorted(set(sample.fold.tolist()))
+    if rows is not None:
+        return sorted(found for fold in folds for job in jobs for found in _scores_of_all(spark, sample, job, rows, fold))
     tasks = [(job, fold) for job in jobs for fold in folds]
     shared = spark.sparkContext.broadcast((sample, tasks))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, todo = shared.value
+        given, todo = shared.value
         for batch in batches:
             for i in batch["id"]:
-                job, fold = todo[i]
-                held = rows.fold == fold
-                found = score(rows.where(~held), rows.where(held), job)
-                yield pd.DataFrame([(c, fold, a) for c, a in found], columns=["candidate", "fold", "auc"])
+                (params, points), fold = todo[i]
+                fit_rows, held = given.where(given.fold != fold), given.where(given.fold == fold)
+                grown = (grow(fit_rows, params, tree) for tree in range(params.trees))
+                shares = _shares(grown, held.x, [point[1:] for point in points])
+                yield pd.DataFrame([(point[0], fold, auc(held.y, p)) for point, p in zip(points, shares)], columns=["candidate", "fold", "auc"])
 
     found = spark.range(0, len(tasks), 1, max(len(tasks), 1)).mapInPandas(run, "candidate int, fold int, auc double").collect()
     return sorted((r["candidate"], r["fold"], None if r["auc"] is None or np.isnan(r["auc"]) else r["auc"]) for r in found)
 
 
-def cross_validate(spark: SparkSession, sample: Sample, candidates: Sequence[TreeParams]) -> list[tuple[int, int, float | None]]:
-    """Held-out ROC-AUC of every candidate on every fold: ``candidate, fold, auc``.
+def _scores_of_all(spark: SparkSession, sample: Sample, job: tuple[TreeParams, list[tuple]], rows: DataFrame,
+                   fold: int) -> list[tuple[int, int, float | None]]:
+    """``candidate, fold, auc`` of a forest grown on the sample's other folds, over every row of this fold."""
+    from lapsewise.operators.scoring import roc_auc  # here, as executors import this module without the operators
 
-    Candidates that differ only in the number of trees share one forest: the
-    smaller ones are its first trees.
-    """
-    forests: dict[TreeParams, list[tuple[int, int]]] = {}
-    for number, c in enumerate(candidates):
-        forests.setdefault(replace(c, trees=0), []).append((c.trees, number))
+    params, points = job
+    forest = fit(spark, sample.where(sample.fold != fold), params)
+    shares = forest.probabilities(F.col("features"), [point[1:] for point in points])
+    held = rows.where(F.col("fold") == fold).select("label", F.posexplode(shares).alias("point", "p_churn")).persist()
+    found = [(points[r["point"]][0], fold, r["roc_auc"]) for r in roc_auc(held, keys=("point",)).collect()]
+    held.unpersist()
+    return found
 
-    def score(fit_rows: Sample, held: Sample, job: tuple) -> list[tuple[int, float | None]]:
-        params, sizes = job
-        total, done, out = np.zeros(len(held.y)), 0, []
-        for size, number in sorted(sizes):
-            for tree in range(done, size):
-                total += churned_share(grow(fit_rows, params, tree), held.x)
-            done = size
-            out.append((number, auc(held.y, total / size)))
-        return out
-
-    return _fold_scores(spark, sample, list(forests.items()), score)
 
+def cross_validate(spark: SparkSession, sample: Sample, candidates: Sequence[TreeParams],
+                   rows: DataFrame | None = None) -> list[tuple[int, int, float | None]]:
+    """Held-out ROC-AUC of every candidate on every fold: ``candidate, fold, auc``.
 
-def depth_scores(spark: SparkSession, sample: Sample, params: TreeParams, depths: Sequence[int]) -> list[tuple[int, int, float | None]]:
-    """``depth, fold, auc`` from one tree per fold, cut at each depth."""
-    deepest = replace(params, depth=max(depths))
+    ``rows`` are all training rows, if the sample lacks some.  Candidates that
+    differ only in the number of trees share one forest: the smaller ones are
+    its first trees.
+    """
+    forests: dict[TreeParams, list[tuple]] = {}
+    for number, c in enumerate(candidates):
+        forests.setdefault(replace(c, trees=0), []).append((number, c.trees, None))
+    jobs = [(replace(c, trees=max(n for _, n, _ in points)), points) for c, points in forests.items()]
+    return _fold_scores(spark, sample, jobs, rows)
 
-    def score(fit_rows: Sample, held: Sample, job: TreeParams) -> list[tuple[int, float | None]]:
-        tree = grow(fit_rows, job)
-        return [(d, auc(held.y, churned_share(tree, held.x, d))) for d in depths]
 
-    return _fold_scores(spark, sample, [deepest], score)
+def depth_scores(spark: SparkSession, sample: Sample, params: TreeParams, depths: Sequence[int],
+                 rows: DataFrame | None = None) -> list[tuple[int, int, float | None]]:
+    """``depth, fold, auc`` from one tree per fold, cut at each depth; ``rows`` as in :func:`cross_validate`."""
+    return _fold_scores(spark, sample, [(replace(params, trees=1, depth=max(depths)), [(d, 1, d) for d in depths])], rows)
 
 
 @dataclass(frozen=True)
@@ -223,14 +250,18 @@ class Forest:
 
     def probability(self, features: Column) -> Column:
         """Mean churned share of the row's leaves."""
+        return self.probabilities(features, [(len(self.trees), None)])[0]
+
+    def probabilities(self, features: Column, points: Sequence[tuple[int, int | None]]) -> Column:
+        """The same for the first so many trees, cut at a depth: an array with a value for each point."""
         shared = self.spark.sparkContext.broadcast(self.trees)
 
-        @F.pandas_udf("double")
-        def mean_share(rows: pd.Series) -> pd.Series:
+        @F.pandas_udf("array<double>")
+        def mean_shares(rows: pd.Series) -> pd.Series:
             x = np.array(rows.tolist(), dtype=np.float64).reshape(len(rows), -1)
-            return pd.Series(sum(churned_share(tree, x) for tree in shared.value) / len(shared.value), dtype="float64")
+            return pd.Series(list(np.stack(_shares(shared.value, x, points), axis=1)), dtype=object)
 
-        return mean_share(features)
+        return mean_shares(features)
 
     def transform(self, rows: DataFrame, col: str = "features") -> DataFrame:
         return scored(rows.withColumn("p_churn", self.probability(F.col(col))), F.col("p_churn"))

@@ -25,6 +25,7 @@ from lapsewise.operators import prep, searchlog
 from lapsewise.operators.scoring import roc_auc
 from lapsewise.plans import common, prep_jobs
 from lapsewise.schemas import MODEL_FEATURES
+from lapsewise.session import checkpoint_once
 from lapsewise.sources.tables import replace_table
 
 
@@ -158,21 +159,23 @@ def _sweep_table(spark: SparkSession, values: list[float], means: list[float], s
 TREE = trees.TreeParams(min_leaf=5, min_split=10, impurity="entropy")
 
 
-def _sample(rows: DataFrame) -> trees.Sample:
-    """Bounded sample of the training rows with their folds."""
-    return trees.take_sample(train_rows(rows).join(_folds(rows).select("distributor_id", "fold"), "distributor_id"))
+def _sample(rows: DataFrame) -> trees.Training:
+    """Bounded sample of the training rows with their folds, and all of them if there are more."""
+    train = train_rows(rows).join(_folds(rows).select("distributor_id", "fold"), "distributor_id")
+    sample = trees.take_sample(train)
+    return trees.Training(sample, checkpoint_once(train) if train.count() > len(sample.y) else None)
 
 
-def _depth_means(spark: SparkSession, sample: trees.Sample) -> list[float]:
+def _depth_means(spark: SparkSession, data: trees.Training) -> list[float]:
     found: dict[int, list[float]] = {d: [] for d in DEPTHS}
-    for depth, _, auc in trees.depth_scores(spark, sample, TREE, DEPTHS):
+    for depth, _, auc in trees.depth_scores(spark, data.sample, TREE, DEPTHS, data.rows):
         if auc is not None:
             found[depth].append(auc)
     return [float(np.mean(found[d])) if found[d] else 0.0 for d in DEPTHS]
 
 
-def _best_depth(spark: SparkSession, sample: trees.Sample) -> int:
-    means = _depth_means(spark, sample)
+def _best_depth(spark: SparkSession, data: trees.Training) -> int:
+    means = _depth_means(spark, data)
     return DEPTHS[means.index(max(means))]
 
 
@@ -180,8 +183,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sweep_table(spark, DEPTHS, _depth_means(spark, _sample(_prepared(spark, data_dir))))
 
 
-def _decision_tree_model(spark: SparkSession, sample: trees.Sample) -> trees.Forest:
-    return trees.fit(spark, sample, replace(TREE, depth=_best_depth(spark, sample)))
+def _decision_tree_model(spark: SparkSession, data: trees.Training) -> trees.Forest:
+    return trees.fit(spark, data.sample, replace(TREE, depth=_best_depth(spark, data)))
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +199,9 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bagged_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prepared(spark, data_dir)
-    sample = _sample(rows)
-    params = trees.TreeParams(trees=50, depth=_best_depth(spark, sample), impurity="entropy", drawn=0.8)
-    return trees.fit(spark, sample, params).transform(rows)
+    data = _sample(rows)
+    params = trees.TreeParams(trees=50, depth=_best_depth(spark, data), impurity="entropy", drawn=0.8)
+    return trees.fit(spark, data.sample, params).transform(rows)
 
 
 GRID = [dict(trees=t, depth=d, features=f, min_leaf=m)
@@ -233,11 +236,11 @@ def _forest(c: dict) -> trees.TreeParams:
                             min_leaf=c["min_leaf"], min_split=c.get("min_split", 2), drawn=1.0)
 
 
-def _forest_search(spark: SparkSession, sample: trees.Sample, candidates: list[dict], search: str,
+def _forest_search(spark: SparkSession, data: trees.Training, candidates: list[dict], search: str,
                    out_dir: str) -> trees.Forest:
     """Cross-validate every candidate on the stratified folds, record the
     settings and fold scores, and refit the winner on all training rows."""
-    scores = trees.cross_validate(spark, sample, [_forest(c) for c in candidates])
+    scores = trees.cross_validate(spark, data.sample, [_forest(c) for c in candidates], data.rows)
     log = [(search, i, fold, json.dumps(candidates[i]), auc) for i, fold, auc in scores]
     trials = replace_table(
         spark.createDataFrame(log, "search string, candidate_no int, fold int, params string, score double"),
@@ -245,7 +248,7 @@ def _forest_search(spark: SparkSession, sample: trees.Sample, candidates: list[d
     best = searchlog.best_candidate(trials).first()
     winner = candidates[best["candidate_no"]]
     print(f"{search}: candidate {best['candidate_no']} {winner} mean ROC-AUC {best['mean_score']:.4f}")
-    return trees.fit(spark, sample, _forest(winner))
+    return trees.fit(spark, data.sample, _forest(winner))
 
 
 def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,10 +425,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     (split counts), ranked within each model."""
     rows = _prepared(spark, data_dir)
     out_dir = common.warehouse_dir(spark, data_dir)
-    sample = _sample(rows)
-    tree = _decision_tree_model(spark, sample)
-    grid = _forest_search(spark, sample, GRID, "grid_forest", out_dir)
-    rand = _forest_search(spark, sample, random_candidates(), "random_forest", out_dir)
+    training = _sample(rows)
+    tree = _decision_tree_model(spark, training)
+    grid = _forest_search(spark, training, GRID, "grid_forest", out_dir)
+    rand = _forest_search(spark, training, random_candidates(), "random_forest", out_dir)
 
     def test_auc(model: trees.Forest) -> float:
         sc = model.transform(rows).filter(F.col("split") == "test")

@@ -85,6 +85,23 @@ def test_cross_validation_matches_forests_fitted_alone(spark):
         assert np.isclose(found[number, 2], trees.auc(held.y, p))
 
 
+def test_folds_are_scored_over_all_rows_where_the_sample_lacks_some(spark):
+    s = _sample(300)
+    data = [(int(s.y[i]), int(s.fold[i]), s.x[i].tolist()) for i in range(len(s.y))]
+    rows = spark.createDataFrame(data, "label int, fold int, features array<double>")
+    part = s.where(np.arange(len(s.y)) % 3 == 0)
+    candidates = [TreeParams(trees=n, depth=4, features=2, drawn=1.0) for n in (5, 2)]
+    found = {(c, f): a for c, f, a in trees.cross_validate(spark, part, candidates, rows)}
+    depths = {(d, f): a for d, f, a in trees.depth_scores(spark, part, TreeParams(min_leaf=2), [1, 3], rows)}
+    assert len(found) == len(depths) == 10
+    fitted, held = part.where(part.fold != 2), s.where(s.fold == 2)
+    for number, params in enumerate(candidates):
+        p = sum(trees.churned_share(trees.grow(fitted, params, i), held.x) for i in range(params.trees)) / params.trees
+        assert np.isclose(found[number, 2], trees.auc(held.y, p))
+    tree = trees.grow(fitted, TreeParams(min_leaf=2, depth=3))
+    assert all(np.isclose(depths[d, 2], trees.auc(held.y, trees.churned_share(tree, held.x, d))) for d in (1, 3))
+
+
 def test_forest_scores_rows_and_ranks_the_signal_first(spark):
     s = _sample(300)
     data = [(f"d{i:04d}", "train" if i % 4 else "test", int(s.y[i]), s.x[i].tolist()) for i in range(len(s.y))]
