@@ -2,7 +2,8 @@
 
 A text is cut into sentences, which are normalised and matched against
 patterns of known licence sentences; each match yields an identifier, with
-the version it names if any.  Ordered rules then match the sequence of
+the version it names if any.  A known sentence can run over several lines, or
+be a line or a clause of its own.  Ordered rules then match the sequence of
 identifiers: a rule's sentences must follow one another, and rules that come
 first take their sentences first.  Sentences that sound like a licence but are
 unknown are counted, so that new ones can be added.
@@ -22,6 +23,8 @@ from lapsewise.llm.common import read_table
 from lapsewise.session import ensure_checkpoint_dir
 
 _VERSION = r"(?:,? (?:version|v) ?(?P<v>\d+(?:\.\d+)*))?"
+_FREE = (r"this \w+ is free software.* you can redistribute it and/or modify it under the terms of the gnu {} public license"
+         r"(?:,? as published by the free software foundation)?(?:[,;]? (?:either )?version (?P<v>\d+(?:\.\d+)*).*|.*)")
 #: Identifier of a licence sentence and its normalised wording.
 SENTENCES = [
     ("ApacheRef", rf"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the terms of )?the apache licen[sc]e{_VERSION}(?: \(the license\))?"),
@@ -29,7 +32,7 @@ SENTENCES = [
     ("GplRef", rf"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the terms of )?the gnu general public licen[sc]e{_VERSION}"),
     ("LgplRef", rf"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the terms of )?the gnu lesser general public licen[sc]e{_VERSION}"),
     ("AgplRef", rf"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the terms of )?the gnu affero general public licen[sc]e{_VERSION}"),
-    ("GplFree", r"this program is free software.* you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation.*"),
+    ("GplFree", _FREE.format("general")), ("LgplFree", _FREE.format("(?:lesser|library) general")), ("AgplFree", _FREE.format("affero general")),
     ("GplVersion", r".*either version (?P<v>\d+) of the license,? or \(at your option\) any later version"),
     ("MitRef", r"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the terms of )?the mit licen[sc]e"),
     ("MitGrant", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*"),
@@ -50,19 +53,27 @@ RULES = [
     ("BSD-3-Clause", ["BsdGrant", "BsdNoEndorse"]),
     ("BSD-2-Clause", ["BsdGrant", "AsIs"]),
     ("GPL", ["GplFree", "GplVersion"]),
-    ("GPL", ["GplFree"]),
+    ("GPL", ["GplFree"]), ("LGPL", ["LgplFree", "GplVersion"]), ("LGPL", ["LgplFree"]), ("AGPL", ["AgplFree", "GplVersion"]), ("AGPL", ["AgplFree"]),
     ("Apache", ["ApacheRef"]), ("GPL", ["GplRef"]), ("LGPL", ["LgplRef"]), ("AGPL", ["AgplRef"]),
     ("MIT", ["MitRef"]), ("BSD", ["BsdRef"]), ("CC", ["CcRef"]), ("Proprietary", ["AllRights"]),
 ]
 #: Word stems of which every licence sentence has one; texts and sentences without any are passed over.
 STEMS = ("licen", "permi", "copyright", "redistribut", "warrant", "is provided", "endorse", "rights reserved", "free software")
-_BREAK = re.compile(r"(?<=[.!?;:])\s+|\n+")
+#: Ends of sentences: closing punctuation, or a line without words.
+_END = re.compile(r"(?<=[.!?])\s+|\n[^\w\n]*(?=\n)")
+#: Where a known sentence can start or end within one: at a line, a colon or a semicolon.
+_BREAK = re.compile(r"(?<=[;:])\s+|\n+")
+#: Beginnings of the known sentences that can run over several lines, and the most lines that one takes.
+_START = re.compile(r"this \w+ is |licensed |released |distributed |you may not use |permission is hereby |the above copyright |(?:the|this) software is |"
+                    r"redistribution and use |neither the name |either version |all rights ")
+_LINES = 40
 _PATTERNS = [(name, re.compile(wording)) for name, wording in SENTENCES]
 
 
 def normalise(sentence: str) -> str:
     """Lower case, single spaces, without quotes, comment signs and closing punctuation."""
-    return re.sub(r"\s+", " ", re.sub(r"[\"'`“”*#/]+(?=\s|$)|(?:^|(?<=\s))[\"'`“”*#/]+", " ", sentence.lower())).strip(" .;:,!?-|")
+    bare = re.sub(r"[\"`“”]+|(?<!\w)['‘’]+|['‘’]+(?!\w)", "", sentence.lower())
+    return re.sub(r"\s+", " ", re.sub(r"[*#/]+(?=\s|$)|(?:^|(?<=\s))[*#/]+", " ", bare)).strip(" .;:,!?-|")
 
 
 def identify(sentence: str) -> tuple[str, str | None] | None:
@@ -74,7 +85,10 @@ def identify(sentence: str) -> tuple[str, str | None] | None:
 
 
 def match_rules(found: list[tuple[str, str | None]]) -> list[str]:
-    """Licences of a sequence of identifiers, in order of appearance."""
+    """Licences of a sequence of identifiers, in order of appearance.
+
+    Reserved rights that a licence follows are its copyright line.
+    """
     names, taken, out = [name for name, _ in found], [False] * len(found), []
     for licence, wanted in RULES:
         n = len(wanted)
@@ -83,7 +97,17 @@ def match_rules(found: list[tuple[str, str | None]]) -> list[str]:
                 taken[at:at + n] = [True] * n
                 version = next((v for _, v in found[at:at + n] if v), None)
                 out.append((at, f"{licence}-{version.strip().upper().replace(' ', '-')}" if version else licence))
-    return [licence for _, licence in sorted(out)]
+    licences = [licence for _, licence in sorted(out)]
+    return [x for x, after in zip(licences, [*licences[1:], "Proprietary"]) if x != "Proprietary" or after == "Proprietary"]
+
+
+def _known(parts: list[str]) -> tuple[int, tuple[str, str | None] | None]:
+    """How many of a sentence's first parts are one known sentence, the most possible, and its identifier."""
+    most = min(len(parts), _LINES) if _START.match(normalise(" ".join(parts[:4])) + " ") else 1
+    for n in range(most, 0, -1):
+        if known := identify(normalise(" ".join(parts[:n]))):
+            return n, known
+    return 1, None
 
 
 def scan(text: str | None) -> tuple[list[str], list[str], int]:
@@ -92,13 +116,20 @@ def scan(text: str | None) -> tuple[list[str], list[str], int]:
     if not any(stem in low for stem in STEMS):
         return [], [], 0
     found, unknown = [], 0
-    for part in _BREAK.split(low):
-        if any(stem in part for stem in STEMS) or (found and "version" in part):
-            known = identify(normalise(part))
+    for sentence in _END.split(low):
+        if not any(stem in sentence for stem in STEMS) and not (found and "version" in sentence):
+            continue
+        parts, at, rest = _BREAK.split(sentence), 0, []
+        while at < len(parts):
+            n, known = _known(parts[at:at + _LINES])
             if known:
                 found.append(known)
+                unknown += any(stem in part for part in rest for stem in STEMS)
+                rest = []
             else:
-                unknown += 1
+                rest.append(parts[at])
+            at += n
+        unknown += any(stem in part for part in rest for stem in STEMS)
     return match_rules(found), [name for name, _ in found], unknown
 
 
