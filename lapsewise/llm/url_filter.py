@@ -1,8 +1,9 @@
 """URL filtering by rules and by a tree of path templates.
 
 Allow and block rules decide the URLs they fit.  They also label examples, from
-which the method judges the rest: per host, a path segment that seldom repeats
-becomes a wildcard, so that paths collapse into a tree of templates; a branch
+which the method judges the rest: where a path varies much, segments that seldom
+repeat and have no example become a wildcard, so that paths collapse into a tree
+of templates; a branch
 whose share of blocked URLs does not differ significantly from what is
 expected above it is merged with its siblings; and a template is rejected if
 its smoothed share of blocked URLs is over one half.
@@ -21,8 +22,10 @@ from lapsewise.llm.common import read_table, stored
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 #: Levels of the tree; what lies deeper is one wildcard.
 DEPTH = 3
-#: A segment is kept as it is if it has this share of the URLs above it; others become wildcards.
-LEAST_SHARE = 0.01
+#: A place in the path varies much if it has more different segments than this.
+FEW_SEGMENTS = 10
+#: There, a segment is kept as it is if it has so many URLs or an example; others become wildcards.
+LEAST_URLS = 10
 #: Pseudo-examples with the expected share that smooth a template's own.
 PRIOR_EXAMPLES = 5.0
 #: Share of blocked URLs expected where there is no example.
@@ -72,9 +75,10 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
     tree = stored(urls.groupBy("host", *raw).agg(F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")), "url-paths")
     above = ["host"]
     for level, segment in enumerate(raw, 1):
-        total = tree.groupBy(*above).agg(F.sum("n").alias("above"))
-        branch = tree.groupBy(*above, segment).agg(F.sum("n").alias("own")).join(total, above)
-        kept = stored(branch.where(F.col("own") >= LEAST_SHARE * F.col("above")).select(*above, segment, F.col(segment).alias(f"t{level}")), "url-segments")
+        branch = tree.groupBy(*above, segment).agg(F.sum("n").alias("own"), F.sum("labelled").alias("labelled"))
+        varied = branch.groupBy(*above).agg(F.count(F.lit(1)).alias("segments"))
+        own = (F.col("segments") <= FEW_SEGMENTS) | (F.col("own") >= LEAST_URLS) | (F.col("labelled") > 0)
+        kept = stored(branch.join(varied, above).where(own).select(*above, segment, F.col(segment).alias(f"t{level}")), "url-segments")
         tree = stored(_joined(tree, kept, [*above, segment]).withColumn(f"t{level}", F.coalesce(f"t{level}", F.lit("*"))), "url-tree")
         above.append(f"t{level}")
 
