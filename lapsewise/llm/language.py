@@ -178,9 +178,14 @@ def keep_identified(docs: DataFrame, least_score: float = 0.05) -> DataFrame:
     """Documents in a recognised language, with missing language labels filled in.
 
     Dropped are texts without a letter and texts whose n-grams are almost all
-    foreign to every learned language (a score below ``least_score``).
+    foreign to every learned language (a score below ``least_score``).  If no
+    language can be learned, as without any label, every text with a letter is
+    kept and its label stays missing.
     """
     columns = tuple(docs.columns)
-    found = identify(docs, learn_profiles(docs), keep=columns, prediction="__lang", score="__score")
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, profiles, keep=columns, prediction="__lang", score="__score")
     kept = found.where((F.col("__lang") != UNDETERMINED) & (F.col("__score") >= least_score))
     return kept.withColumn("lang", F.coalesce("lang", "__lang")).select(*columns)
