@@ -73,12 +73,18 @@ def near_copies(docs: DataFrame, least: float = 0.8, text: str = "text", key: st
 
     Fingerprints are dealt to partitions of set length, each as wide as the
     lengths a match may span, and to the next one.  Within a partition they
-    meet at their first signatures: two sets this much alike share one among
-    the first ``(1 - least) * length + 1``.  Equal fingerprints are
-    represented by their smallest key.
+    meet at their rarest signatures: two sets this much alike share one among
+    the first ``(1 - least) * length + 1`` in any common order.  Equal
+    fingerprints are represented by their smallest key, which is paired with
+    each of the others; only these pairs have a likeness of 1.
     """
-    prints = fingerprints(docs, text, key).where("size(signs) > 0").groupBy("signs").agg(F.min(key).alias("id"))
-    prints = stored(prints, "signatures")
+    every = stored(fingerprints(docs, text, key).where("size(signs) > 0").select(F.col(key).alias("id"), "signs"), "fingerprints")
+    same = every.groupBy("signs").agg(F.min("id").alias("a"))
+    copies = every.join(same, "signs").where("a < id").select("a", F.col("id").alias("b"), F.lit(1.0).alias("likeness"))
+    signs = same.select(F.col("a").alias("id"), F.explode("signs").alias("sign"))
+    uses = signs.groupBy("sign").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = F.transform(F.array_sort(F.collect_list(F.struct("uses", "sign"))), lambda x: x["sign"])
+    prints = stored(signs.join(uses, "sign").groupBy("id").agg(rarest.alias("signs")), "signatures")
     level = F.floor(F.log(F.size("signs").cast("double")) / F.lit(-np.log(least)))
     prefix = F.slice("signs", F.lit(1), F.size("signs") - F.ceil(F.size("signs") * F.lit(least) - 1e-9).cast("int") + 1)
     placed = prints.select("id", "signs", level.alias("level"), F.explode(prefix).alias("sign"))
@@ -88,7 +94,7 @@ def near_copies(docs: DataFrame, least: float = 0.8, text: str = "text", key: st
     alike = common / (F.size("x") + F.size("y") - common)
     return (left.join(right, ["level", "sign"]).where("a < b")
             .where(F.least(F.size("x"), F.size("y")) >= F.lit(least - 1e-9) * F.greatest(F.size("x"), F.size("y")))
-            .withColumn("likeness", alike).where(F.col("likeness") >= least).select("a", "b", "likeness").distinct())
+            .withColumn("likeness", alike).where(F.col("likeness") >= least).select("a", "b", "likeness").unionByName(copies).distinct())
 
 
 def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
