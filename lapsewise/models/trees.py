@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.models.common import scored
+from lapsewise.session import ship_package
 
 #: Bound on the labelled rows that trees are fitted on.
 FIT_ROWS = 20_000
@@ -70,6 +71,11 @@ class Tree(NamedTuple):
     share: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def of(cls, columns: Iterable[Sequence]) -> Tree:
+        """The tree with these node columns, whether they are lists or arrays."""
+        return cls(*[np.asarray(c, dtype=t) for c, t in zip(columns, (np.int32, float, np.int32, np.int32, float, float))])
+
 
 def take_sample(train: DataFrame, rows: int = FIT_ROWS, col: str = "features") -> Sample:
     """About ``rows`` training rows, chosen by a hash of the ID, in ID order."""
@@ -140,8 +146,7 @@ def grow(sample: Sample, params: TreeParams, number: int = 0) -> Tree:
         for part in (rows[goes_left], rows[~goes_left]):
             open_nodes.append((len(nodes), part, depth + 1))
             nodes.append([-1, 0.0, -1, -1, y[part].mean(), 0.0])
-    columns = list(zip(*nodes))
-    return Tree(*[np.array(c, dtype=t) for c, t in zip(columns, (np.int32, float, np.int32, np.int32, float, float))])
+    return Tree.of(zip(*nodes))
 
 
 def churned_share(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -190,6 +195,7 @@ def _fold_scores(spark: SparkSession, sample: Sample, jobs: Sequence[tuple[TreeP
     if rows is not None:
         return sorted(found for fold in folds for job in jobs for found in _scores_of_all(spark, sample, job, rows, fold))
     tasks = [(job, fold) for job in jobs for fold in folds]
+    ship_package(spark)
     shared = spark.sparkContext.broadcast((sample, tasks))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -276,6 +282,7 @@ class Forest:
 
 def fit(spark: SparkSession, sample: Sample, params: TreeParams) -> Forest:
     """Grow the trees of a forest side by side."""
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(sample)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -288,7 +295,7 @@ def fit(spark: SparkSession, sample: Sample, params: TreeParams) -> Forest:
               "share array<double>, gain array<double>")
     tasks = min(params.trees, spark.sparkContext.defaultParallelism)
     grown = spark.range(0, params.trees, 1, tasks).mapInPandas(run, schema).toPandas().sort_values("number")
-    return Forest(spark, [Tree(*row) for row in grown[list(Tree._fields)].itertuples(index=False)])
+    return Forest(spark, [Tree.of(row) for row in grown[list(Tree._fields)].itertuples(index=False)])
 
 
 def tree_rules(tree: Tree, train: DataFrame, names: list[str], max_depth: int = 3, col: str = "features") -> DataFrame:
