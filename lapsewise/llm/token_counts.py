@@ -17,7 +17,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import ahocorasick
@@ -197,17 +197,12 @@ def _counter(shared) -> PrefixCounter:
     return _made[key]
 
 
-def count_prefixes(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row, its whole text's ``n_tokens`` and ``token_steps``.
-
-    ``token_steps`` has an entry for each character: by how much the count
-    changes when the text goes on to include it, which can be less than zero.
-    Few values occur, so Parquet stores a step in a few bits.  Null and empty
-    texts have no steps and no tokens; repeated rows are counted each.
-    """
+def _counted(docs: DataFrame, tokenizer_path: str, text: str, keep: tuple[str, ...], column: str,
+             answer: Callable[[list[np.ndarray]], pa.Array]) -> DataFrame:
+    """The ``keep`` columns, ``n_tokens`` and a column with what ``answer`` reads from the counts of some texts."""
     ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-    schema = docs.select(*keep).schema.add("n_tokens", "long").add("token_steps", T.ArrayType(T.IntegerType()))
+    schema = docs.select(*keep).schema.add("n_tokens", "long").add(column, T.ArrayType(T.IntegerType()) if column == "token_steps" else "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared)
@@ -218,16 +213,42 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str, text: str = "text", kee
                 held += len(counts[-1])
                 if held >= BATCH_CHARS or i == batch.num_rows:
                     totals = pa.array([int(c[-1]) if len(c) else 0 for c in counts], pa.int64())
-                    steps = np.concatenate([np.diff(c, prepend=np.int32(0)) for c in counts])
-                    ends = np.cumsum([0] + [len(c) for c in counts])
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(steps, pa.int32()))
                     rows = batch.slice(start, i - start).columns[:-1]
-                    yield pa.RecordBatch.from_arrays([*rows, totals, lists], names=[*keep, "n_tokens", "token_steps"])
+                    yield pa.RecordBatch.from_arrays([*rows, totals, answer(counts)], names=[*keep, "n_tokens", column])
                     counts, start, held = [], i, 0
 
     return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(run, schema)
 
 
+def count_prefixes(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of every row, its whole text's ``n_tokens`` and ``token_steps``.
+
+    ``token_steps`` has an entry for each character: by how much the count
+    changes when the text goes on to include it, which can be less than zero.
+    Few values occur, so Parquet stores a step in a few bits.  Null and empty
+    texts have no steps and no tokens; repeated rows are counted each.
+    """
+    def steps(counts: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0] + [len(c) for c in counts])
+        found = np.concatenate([np.diff(c, prepend=np.int32(0)) for c in counts])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+
+    return _counted(docs, tokenizer_path, text, keep, "token_steps", steps)
+
+
+def fit_budget(docs: DataFrame, tokenizer_path: str, budget: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of every row, its ``n_tokens`` and ``fitting_chars``.
+
+    The latter is the length of the longest prefix with at most ``budget``
+    tokens, as :func:`longest_prefix` gives it, for when the counts themselves
+    need not be stored.
+    """
+    def longest(counts: list[np.ndarray]) -> pa.Array:
+        return pa.array([int(np.flatnonzero(c <= budget)[-1]) + 1 if (c <= budget).any() else 0 for c in counts], pa.int64())
+
+    return _counted(docs, tokenizer_path, text, keep, "fitting_chars", longest)
+
+
 def tokens_in_prefix(steps: Column, chars: Column | int) -> Column:
     """How many tokens the first ``chars`` characters have."""
     chars = chars if isinstance(chars, Column) else F.lit(chars)
@@ -254,7 +275,5 @@ def default_tokenizer() -> str:
 def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and where to cut it so that it fits into the token limit."""
     docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    counted = count_prefixes(docs, default_tokenizer(), keep=("doc_id", "n_bytes"))
-    over = F.col("n_tokens") > TOKEN_LIMIT
-    fitting = F.when(over, longest_prefix(F.col("token_steps"), TOKEN_LIMIT)).otherwise(F.size("token_steps"))
-    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), fitting.cast("long").alias("fitting_chars"))
+    counted = fit_budget(docs, default_tokenizer(), TOKEN_LIMIT, keep=("doc_id", "n_bytes"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fitting_chars")

@@ -32,6 +32,8 @@ def test_stored_steps_answer_budget_questions(spark, library):
     steps = F.col("token_steps")
     rows = counted.select("doc_id", "n_tokens", token_counts.tokens_in_prefix(steps, 9).alias("nine"), token_counts.longest_prefix(steps, 7).alias("fits")).collect()
     assert len(rows) == 6
+    direct = token_counts.fit_budget(docs, token_counts.default_tokenizer(), 7).collect()
+    assert [tuple(r) for r in direct] == [(r["doc_id"], r["n_tokens"], r["fits"]) for r in rows]
     tokens = lambda text: len(library.encode(text, add_special_tokens=False).ids)
     for r in rows:
         text = texts[r["doc_id"]] or ""
