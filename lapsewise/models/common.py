@@ -8,11 +8,18 @@ ones).  Every classifier scores every row and returns
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.schemas import MODEL_FEATURES
+from lapsewise.session import ship_package
 
 SCORED_COLUMNS = ["distributor_id", "split", "label", "p_churn", "prediction"]
 N_FEATURES = len(MODEL_FEATURES)
@@ -35,3 +42,34 @@ def scored(df: DataFrame, p: Column, prediction: Column | None = None) -> DataFr
 
 def train_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("split") == "train")
+
+
+def in_tasks(spark: SparkSession, data: Any, work: Callable[[Any, int], Any], count: int) -> list[Any]:
+    """``work(data, i)`` for each ``i`` below ``count``, side by side in tasks of their own."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(data)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in batch["id"]:
+                yield pd.DataFrame({"id": [i], "found": [pickle.dumps(work(shared.value, int(i)))]})
+
+    rows = spark.range(0, count, 1, max(count, 1)).mapInPandas(run, "id long, found binary").collect()
+    return [pickle.loads(r["found"]) for r in sorted(rows, key=lambda r: r["id"])]
+
+
+def score_column(spark: SparkSession, models: Sequence[Callable[[np.ndarray], np.ndarray]], features: Column,
+                 number: Column | None = None) -> Column:
+    """The score that a model gives each row's features; ``number`` says which model (the first by default)."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(list(models))
+
+    @F.pandas_udf("double")
+    def score(given: pd.Series, numbers: pd.Series) -> pd.Series:
+        x, out = np.array(given.tolist(), dtype=np.float64).reshape(len(given), -1), np.empty(len(given))
+        for i in np.unique(numbers):
+            rows = numbers.to_numpy() == i
+            out[rows] = shared.value[i](x[rows])
+        return pd.Series(out)
+
+    return score(features, F.lit(0) if number is None else number.cast("int"))

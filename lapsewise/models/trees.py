@@ -62,7 +62,7 @@ class Training(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """Node arrays, the root first; ``left`` is -1 at leaves and ``share`` is the churned share."""
+    """Node arrays, the root first; ``left`` is -1 at leaves and ``share`` is the churned share, or a boosted tree's output."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -149,8 +149,8 @@ def grow(sample: Sample, params: TreeParams, number: int = 0) -> Tree:
     return Tree.of(zip(*nodes))
 
 
-def churned_share(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Churned share of each row's leaf, or of its node at ``depth``."""
+def node_of(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Each row's leaf, or its node at ``depth``."""
     node, level = np.zeros(len(x), dtype=np.int64), 0
     while level != depth:
         inner = np.flatnonzero(tree.left[node] >= 0)
@@ -159,7 +159,17 @@ def churned_share(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.nda
         at = node[inner]
         node[inner] = np.where(x[inner, tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
         level += 1
-    return tree.share[node]
+    return node
+
+
+def churned_share(tree: Tree, x: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Churned share of each row's leaf, or of its node at ``depth``."""
+    return tree.share[node_of(tree, x, depth)]
+
+
+def mean_share(grown: Sequence[Tree], x: np.ndarray) -> np.ndarray:
+    """Mean churned share of each row's leaves."""
+    return sum((churned_share(tree, x) for tree in grown), np.zeros(len(x))) / len(grown)
 
 
 def auc(y: np.ndarray, p: np.ndarray) -> float | None:
