@@ -44,6 +44,11 @@ def train_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("split") == "train")
 
 
+def matrix(rows: pd.Series) -> np.ndarray:
+    """A column of equally long arrays as a matrix, also where there are no rows."""
+    return np.array(rows.tolist(), dtype=np.float64).reshape(len(rows), -1 if len(rows) else 0)
+
+
 def in_tasks(spark: SparkSession, data: Any, work: Callable[[Any, int], Any], count: int) -> list[Any]:
     """``work(data, i)`` for each ``i`` below ``count``, side by side in tasks of their own."""
     ship_package(spark)
@@ -66,7 +71,7 @@ def score_column(spark: SparkSession, models: Sequence[Callable[[np.ndarray], np
 
     @F.pandas_udf("double")
     def score(given: pd.Series, numbers: pd.Series) -> pd.Series:
-        x, out = np.array(given.tolist(), dtype=np.float64).reshape(len(given), -1), np.empty(len(given))
+        x, out = matrix(given), np.empty(len(given))
         for i in np.unique(numbers):
             rows = numbers.to_numpy() == i
             out[rows] = shared.value[i](x[rows])

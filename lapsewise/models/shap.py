@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.models.boosting import BoostedModel
-from lapsewise.models.common import score_column
+from lapsewise.models.common import matrix, score_column
 from lapsewise.models.trees import Tree, node_of
 from lapsewise.session import ship_package
 
@@ -34,7 +34,7 @@ def branch_rows(model: BoostedModel, train: DataFrame, col: str = "features") ->
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [np.zeros(len(t.left), dtype=np.int64) for t in shared.value]
         for batch in batches:
-            x = np.array(batch["x"].tolist(), dtype=np.float64).reshape(len(batch), -1)
+            x = matrix(batch["x"])
             for tree, counts in zip(shared.value, found):
                 counts += np.bincount(node_of(tree, x), minlength=len(counts)) if len(x) else 0
         for number, (tree, counts) in enumerate(zip(shared.value, found)):
@@ -96,7 +96,7 @@ def contributions(train: DataFrame, model: BoostedModel, rows: list[np.ndarray],
 
     @F.pandas_udf("array<double>")
     def values(given: pd.Series) -> pd.Series:
-        x = np.array(given.tolist(), dtype=np.float64).reshape(len(given), -1)
+        x = matrix(given)
         return pd.Series(list(sum((tree_contributions(t, n, x) for t, n in zip(*shared.value)), np.zeros(x.shape))), dtype=object)
 
     return values(features)

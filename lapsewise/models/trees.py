@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.models.common import scored
+from lapsewise.models.common import matrix, scored
 from lapsewise.session import ship_package
 
 #: Bound on the labelled rows that trees are fitted on.
@@ -84,7 +84,7 @@ def take_sample(train: DataFrame, rows: int = FIT_ROWS, col: str = "features") -
     fold = F.col("fold") if "fold" in train.columns else F.lit(-1)
     found = train.where(draw < share).select("distributor_id", "label", fold.alias("fold"), F.col(col).alias("x")).toPandas()
     found = found.sort_values("distributor_id")
-    x = np.array(found["x"].tolist(), dtype=np.float64).reshape(len(found), -1)
+    x = matrix(found["x"])
     return Sample(x, found["label"].to_numpy(np.int64), found["fold"].to_numpy(np.int64))
 
 
@@ -274,7 +274,7 @@ class Forest:
 
         @F.pandas_udf("array<double>")
         def mean_shares(rows: pd.Series) -> pd.Series:
-            x = np.array(rows.tolist(), dtype=np.float64).reshape(len(rows), -1)
+            x = matrix(rows)
             return pd.Series(list(np.stack(_shares(shared.value, x, points), axis=1)), dtype=object)
 
         return mean_shares(features)

@@ -9,6 +9,8 @@ stay separate lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,17 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RAW_COLUMNS)
 
 
-def normalize_lines(df: DataFrame) -> DataFrame:
-    """Trim the ID, make quantity whole, fill, trim and cut the description."""
+def line_key() -> Column:
+    """Digest of all eight raw values, the same for two lines exactly if they are equal in each.
+
+    Null values are left out, under names that stay; times keep their full precision.
+    """
+    exact = [F.col(c).cast("string").alias(c) if c == "invoice_date" else F.col(c) for c in RAW_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
+def normalize_lines(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim the ID, make quantity whole, fill, trim and cut the description; ``keep`` names further columns."""
     desc = strip_unicode(F.coalesce(F.col("description"), F.lit(DESCRIPTION_FILL)))
     return df.select(
         "invoice_no", "stock_code",
@@ -67,18 +78,29 @@ def normalize_lines(df: DataFrame) -> DataFrame:
         F.col("quantity").cast("int").alias("quantity"),
         "invoice_date", "unit_price",
         strip_unicode(F.col("distributor_id")).alias("distributor_id"),
-        "country",
+        "country", *keep,
     )
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """All cleaning rules in order; ``unit_price`` stays unrounded."""
+    return normalize_lines(valid_lines(raw))
+
+
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """The lines that pass all rules, once each, with their raw values."""
     df = drop_anonymous(raw)
     df = drop_cancellations(df)
     df = keep_positive_quantity(df)
     df = keep_positive_price(df)
-    df = dedupe_lines(df)
-    return normalize_lines(df)
+    return dedupe_lines(df)
+
+
+def loaded_lines(raw: DataFrame) -> DataFrame:
+    """Order lines as they are stored: with the ``line_key`` that finds a line delivered
+    again, and the ``exact_price`` that the distributors' revenue is summed from."""
+    clean = normalize_lines(valid_lines(raw).withColumn("line_key", line_key()), keep=["line_key"])
+    return price_lines(clean.withColumn("exact_price", F.col("unit_price")), keep=["line_key", "exact_price"])
 
 
 def first_failed_rule() -> Column:
@@ -107,14 +129,14 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     return rejected.unionByName(extra)
 
 
-def price_lines(clean: DataFrame) -> DataFrame:
+def price_lines(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order-line fact: price stored at 2 places, ``line_revenue = qty x price``."""
     price = rounded_price("unit_price")
     return (clean.withColumn("unit_price", price)
             .withColumn("line_revenue",
                         (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))
                         .cast("decimal(12,2)"))
-            .select(*ORDER_LINE_COLUMNS))
+            .select(*ORDER_LINE_COLUMNS, *keep))
 
 
 def distributor_dimension(clean: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ of the lines.  Three per-distributor tables are joined on the key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,6 +225,30 @@ def churn_forecast_label(lines: DataFrame, as_of: dt.date | str, horizon: int =
         *known.columns, F.coalesce("returned", F.lit(1)).alias("churned_next_90d"))
 
 
+def rfm_at_dates(lines: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Recency, frequency and money of every distributor at each of the sorted ``dates``, from one pass.
+
+    Lines are summed up by the first date after them; what a distributor has at
+    a date is then the sum over all periods before it.  An invoice counts from
+    the first period in which it has a line.
+    """
+    marks = F.array(*[F.lit(d).cast("date") for d in dates])
+    day = F.to_date("invoice_date")
+    periods = (lines.where(F.col("invoice_date") < F.lit(dates[-1]).cast("timestamp_ntz"))
+               .groupBy("distributor_id", "invoice_no", F.size(F.filter(marks, lambda d: d <= day)).alias("period"))
+               .agg(F.sum("line_revenue").alias("money"), F.max(day).alias("last_day")))
+    invoices = periods.groupBy("distributor_id", "invoice_no").agg(
+        F.min("period").alias("first"), F.collect_list(F.struct("period", "money", "last_day")).alias("parts"))
+    changes = invoices.select("distributor_id", "invoice_no", "first", F.inline("parts")).groupBy("distributor_id", "period").agg(
+        F.count_if((F.col("period") == F.col("first")) & F.col("invoice_no").isNotNull()).alias("invoices"),
+        F.sum("money").alias("money"), F.max("last_day").alias("last_day"))
+    reached = changes.withColumn("at", F.explode(F.sequence("period", F.lit(len(dates) - 1))))
+    totals = reached.groupBy("distributor_id", "at").agg(
+        F.max("last_day").alias("last_day"), F.sum("invoices").alias("frequency"), F.sum("money").cast("decimal(22,2)").alias("monetary"))
+    as_of = F.get(marks, "at")
+    return totals.select("distributor_id", as_of.alias("as_of"), F.datediff(as_of, "last_day").alias("recency_days"), "frequency", "monetary")
+
+
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Share of distributors that order in each month after their first order,
     by month of first order; months without orders are rows too."""

@@ -9,9 +9,12 @@ measure with the range-partitioned prefix sum, never in a single partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.exact import ratio_round
 from lapsewise.functions.ranking import global_rank, ntile_of_rank
 from lapsewise.schemas import FEATURE_STORE_COLUMNS
 
@@ -20,23 +23,32 @@ RFM_BUCKETS = 5
 # Segment rules, first match wins; scores run 1 (worst) to 5 (best).
 SEGMENT_LABELS = ("Champions", "Loyal", "New Distributor", "At Risk", "Lost", "Needs Attention")
 
+#: Where a distributor comes from that had no order at the earlier date.
+NO_ORDERS = "No orders yet"
+
 
-def rfm_scores(features: DataFrame, buckets: int = RFM_BUCKETS) -> DataFrame:
-    """r_score (recency descending), f_score and m_score (ascending); 5 is best."""
+def rfm_scores(features: DataFrame, buckets: int = RFM_BUCKETS, by: Sequence[str] = ()) -> DataFrame:
+    """r_score (recency descending), f_score and m_score (ascending); 5 is best.
+
+    With ``by``, the distributors of each group are scored among themselves.
+    """
     keyed = features.select(
-        "distributor_id",
+        *by, "distributor_id",
         F.array(
             F.struct(F.lit("r").alias("measure"),
                      (-F.col("recency_days")).cast("decimal(38,2)").alias("key")),
             F.struct(F.lit("f").alias("measure"), F.col("frequency").cast("decimal(38,2)").alias("key")),
             F.struct(F.lit("m").alias("measure"), F.col("monetary").cast("decimal(38,2)").alias("key")),
         ).alias("_k"))
-    long = keyed.select("distributor_id", F.inline("_k"))
-    ranked = global_rank(long, [F.col("measure"), F.col("key"), F.col("distributor_id")],
-                         "rank", group_cols=["measure"])
-    n = features.agg(F.count(F.lit(1))).scalar()
+    long = keyed.select(*by, "distributor_id", F.inline("_k"))
+    ranked = global_rank(long, [*map(F.col, by), F.col("measure"), F.col("key"), F.col("distributor_id")],
+                         "rank", group_cols=[*by, "measure"])
+    if by:
+        ranked, n = ranked.join(features.groupBy(*by).agg(F.count(F.lit(1)).alias("n")), list(by)), F.col("n")
+    else:
+        n = features.agg(F.count(F.lit(1))).scalar()
     tiles = ranked.withColumn("tile", ntile_of_rank(F.col("rank"), n, buckets))
-    return (tiles.groupBy("distributor_id").agg(
+    return (tiles.groupBy(*by, "distributor_id").agg(
         F.max(F.when(F.col("measure") == "r", F.col("tile"))).alias("r_score"),
         F.max(F.when(F.col("measure") == "f", F.col("tile"))).alias("f_score"),
         F.max(F.when(F.col("measure") == "m", F.col("tile"))).alias("m_score")))
@@ -59,6 +71,25 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
                          segment_of(r, f, m).alias("rfm_segment"))
 
 
+def segment_migration(measures: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """How many distributors go from one segment to another between two of the sorted ``dates``.
+
+    ``measures`` are those of ``features.rfm_at_dates``: a distributor has a row
+    for each date from its first order on, so the row in front of another is
+    that of the date before.
+    """
+    marks = F.array(*[F.lit(d).cast("date") for d in dates])
+    scores = rfm_scores(measures, by=["as_of"])
+    scores = scores.withColumn("previous", F.get(marks, F.array_position(marks, F.col("as_of")).cast("int") - 2))
+    named = scores.withColumn("to_segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    earlier = F.lag("to_segment").over(Window.partitionBy("distributor_id").orderBy("as_of"))
+    moves = named.withColumn("from_segment", F.coalesce(earlier, F.lit(NO_ORDERS))).where("previous IS NOT NULL")
+    pair = [F.col("previous").alias("from_date"), F.col("as_of").alias("to_date"), "from_segment"]
+    counts = moves.groupBy(*pair, "to_segment").agg(F.count(F.lit(1)).alias("distributors"))
+    everyone = F.sum("distributors").over(Window.partitionBy("from_date", "to_date", "from_segment"))
+    return counts.withColumn("pct_of_from", ratio_round(100 * F.col("distributors"), everyone, 2, out_type="decimal(10,2)"))
+
+
 def feature_store(features: DataFrame) -> DataFrame:
     """Features (without the two order dates) with scores and segment, label last.
 

@@ -15,6 +15,7 @@ from lapsewise.plans.reference_sql import (
     FEATURES, RAW_CTE, RAW_WITH_LATE_CTE, CLEAN_CTE, STORE, features_cte, ratio, with_ctes,
 )
 from lapsewise.schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
+from lapsewise.session import checkpoint_once
 from lapsewise.sources.sheets import read_late_lines
 from lapsewise.sources.tables import publish_view, replace_table
 
@@ -235,3 +236,47 @@ counted AS (
   GROUP BY ALL
 )""", body=f"""SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
   n AS cohort_size, a AS active, {ratio('100 * a', 'n', 2, 0, 'DECIMAL(10,2)')} AS retention_pct FROM counted""")
+
+
+MIGRATION_DATES = ("2010-06-01", "2010-09-01", "2010-12-01", "2011-03-01", "2011-06-01", "2011-09-01", "2011-12-01")
+
+
+def segment_migration(spark: SparkSession, data_dir: str, dates: tuple[str, ...] = MIGRATION_DATES) -> DataFrame:
+    """How distributors move between RFM segments from one date to the next."""
+    measures = checkpoint_once(features.rfm_at_dates(common.order_lines(spark, data_dir), dates))
+    return segments.segment_migration(measures, dates)
+
+
+SEGMENT_MIGRATION_SQL = with_ctes(RAW_CTE, CLEAN_CTE, f"""dates AS (
+  SELECT d, lag(d) OVER (ORDER BY d) AS previous
+  FROM (SELECT unnest([{', '.join(f"DATE '{d}'" for d in MIGRATION_DATES)}]) AS d)
+),
+measures AS (
+  SELECT d, previous, distributor_id, date_diff('day', CAST(max(invoice_date) AS DATE), d) AS recency,
+         count(DISTINCT invoice_no) AS frequency, sum(line_revenue) AS monetary
+  FROM order_lines JOIN dates ON invoice_date < CAST(d AS TIMESTAMP) GROUP BY d, previous, distributor_id
+),
+scores AS (
+  SELECT d, previous, distributor_id,
+         ntile(5) OVER (PARTITION BY d ORDER BY recency DESC, distributor_id) AS r,
+         ntile(5) OVER (PARTITION BY d ORDER BY frequency, distributor_id) AS f,
+         ntile(5) OVER (PARTITION BY d ORDER BY monetary, distributor_id) AS m
+  FROM measures
+),
+named AS (
+  SELECT d, previous, distributor_id,
+         CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions' WHEN r >= 3 AND f >= 3 THEN 'Loyal'
+              WHEN r >= 4 AND f <= 2 THEN 'New Distributor' WHEN r <= 2 AND f >= 3 THEN 'At Risk'
+              WHEN r <= 2 AND f <= 2 AND m <= 2 THEN 'Lost' ELSE 'Needs Attention' END AS segment
+  FROM scores
+),
+moves AS (
+  SELECT b.previous AS from_date, b.d AS to_date, coalesce(a.segment, 'No orders yet') AS from_segment,
+         b.segment AS to_segment, count(*) AS distributors
+  FROM named b LEFT JOIN named a ON a.d = b.previous AND a.distributor_id = b.distributor_id
+  WHERE b.previous IS NOT NULL GROUP BY ALL
+),
+origins AS (SELECT from_date, from_segment, sum(distributors) AS everyone FROM moves GROUP BY ALL)""",
+    body=f"""SELECT from_date, to_date, from_segment, to_segment, distributors,
+  {ratio('100 * distributors', 'everyone', 2, 0, 'DECIMAL(10,2)')} AS pct_of_from
+FROM moves JOIN origins USING (from_date, from_segment)""")
