@@ -8,6 +8,7 @@ gathered into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -258,14 +259,19 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str] = CAPPED_FEATURES, k: fl
                      accuracy: int = 100000) -> DataFrame:
     """Approximate quartiles and fences from mergeable quantile sketches.
 
-    ``percentile_approx`` keeps a bounded sketch per group and partition, so it
-    scales to any table size; its rank error is at most n / ``accuracy``.
+    ``percentile_approx`` keeps a bounded sketch per partition, so it scales to
+    any table size; its rank error is at most n / ``accuracy``.  As in
+    :func:`exact_quartiles`, a quartile lies between its two neighbouring ranks.
     """
-    long = _unpivot(df, cols, [], "double")
-    q = long.groupBy("feature").agg(
-        F.percentile_approx("value", [0.25, 0.75], accuracy).alias("q"))
-    iqr = F.col("q")[1] - F.col("q")[0]
-    return q.select(F.col("feature").alias("column"),
-                    F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"),
-                    (F.col("q")[0] - k * iqr).alias("lower"),
-                    (F.col("q")[1] + k * iqr).alias("upper"))
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
+
+    def quartile(c: str, p: float) -> Column:
+        n = max(counts[c], 1)
+        rank = math.floor((n - 1) * p)
+        values = F.percentile_approx(F.col(c).cast("double"), [(rank + 0.5) / n, min((rank + 1.5) / n, 1.0)], accuracy)
+        return values[0] + ((n - 1) * p - rank) * (values[1] - values[0])
+
+    found = df.agg(*[F.struct(quartile(c, 0.25).alias("q1"), quartile(c, 0.75).alias("q3")).alias(c) for c in cols])
+    found = found.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c)["q1"].alias("q1"), F.col(c)["q3"].alias("q3")) for c in cols])))
+    reach = k * (F.col("q3") - F.col("q1"))
+    return found.select("column", "q1", "q3", (F.col("q1") - reach).alias("lower"), (F.col("q3") + reach).alias("upper"))

@@ -18,6 +18,7 @@ from lapsewise.operators import prep
 from lapsewise.plans import common
 from lapsewise.plans.reference_sql import STORE, with_ctes
 from lapsewise.schemas import CAPPED_FEATURES, MODEL_FEATURES
+from lapsewise.sources.ledger import Ledger
 from lapsewise.sources.tables import replace_table
 
 RAW_PREFIX = "raw_"
@@ -147,25 +148,24 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_preparation(p: Prepared, path: str) -> None:
-    """Save raw and scaled splits (partitioned by split) and the fitted state:
-    capping fences, scaler, segment codes and the feature list."""
+    """Save raw and scaled splits together with the fitted state: capping fences,
+    scaler, segment codes and the feature list.  Earlier saves stay readable."""
     spark = p.rows.sparkSession
-    out = _flatten(p.rows)
-    out.write.mode("overwrite").partitionBy("split").parquet(os.path.join(path, "splits"))
+    saved = Ledger(spark, path)
     state = {"caps": json.loads(p.caps.to_json()), "scaler": json.loads(p.scaler.to_json()),
              "segments": p.segments, "features": MODEL_FEATURES}
-    prep.spark_json(spark, json.dumps(state)).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, "state"))
+    saved.commit(splits=[saved.write("splits", _flatten(p.rows))],
+                 state=[saved.write("state", prep.spark_json(spark, json.dumps(state)).coalesce(1))])
 
 
 def load_preparation(spark: SparkSession, path: str) -> tuple[DataFrame, prep.CapModel, prep.ScalerModel,
                                                               list[str], list[str]]:
-    """Read back saved splits and fitted state."""
-    state = json.loads(spark.read.parquet(os.path.join(path, "state")).first()["state"])
+    """Read back the splits and fitted state that were saved last."""
+    saved = Ledger(spark, path)
+    state = json.loads(saved.read("state").first()["state"])
     caps = prep.CapModel({k: tuple(v) for k, v in state["caps"].items()})
     scaler = prep.ScalerModel(state["scaler"]["means"], state["scaler"]["stds"])
-    splits = spark.read.parquet(os.path.join(path, "splits"))
-    return splits, caps, scaler, state["segments"], state["features"]
+    return saved.read("splits"), caps, scaler, state["segments"], state["features"]
 
 
 def _flatten(rows: DataFrame) -> DataFrame:

@@ -58,9 +58,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one CSV file with a header row (small result tables only)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """Write ``df`` as one CSV file with a header row (small result tables only).
+
+    Each export has a folder of its own in ``path``, which is returned.
+    """
+    folder = f"{path}/export-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.coalesce(1).write.option("header", True).csv(folder)
+    return folder
 
 
 VERSION_COL = "version"
