@@ -1,17 +1,19 @@
-"""Scoring texts with a bigram language model kept as a sharded Elias-Fano trie.
+"""Scoring texts with a trigram language model kept as a sharded Elias-Fano trie.
 
 Documents are packed into blocks of tokens.  Blocks send their distinct words,
-and then their distinct word pairs, to shards of the model.  A shard of the
-trie holds contexts in sorted order, monotone pointers to each context's
-successors, and quantised probabilities, in compact memory-mapped levels; it
-answers a pair by searching among the successors of its context.  The model
+then their distinct word pairs and then their distinct word triples to shards of
+the model.  A shard of a level holds contexts in sorted order, monotone pointers
+to each context's successors, and quantised probabilities, in compact
+memory-mapped form; it answers a query by searching among the successors of its
+context: one word for pairs, two for triples.  The model
 as a whole is never in one place: shards grow in number with the corpus, and
 a very frequent context is spread over several.
 
-The probability of a word interpolates the pair's share of its context with
-the word's own add-one share.  The weight of the latter is the share of
-tokens whose pair occurs once, taken for contexts of similar frequency: what
-a left-out token would meet as new.  Probabilities after a context sum to one
+The probability of a word interpolates its share after two words with that
+after one, and this with its own add-one share.  The weight of the shorter
+context is the share of tokens that follow the longer one only once, taken for
+contexts of similar frequency: what a left-out token would meet as new.  For
+contexts that occur once this weight is one, so they are left out.  Probabilities after a context sum to one
 (up to quantisation), with one share for all unknown words.
 """
 
@@ -234,15 +236,48 @@ class _Pairs:
         spread = (self.totals // SHARD_TOKENS * 8 + 1).astype(np.uint64)
         self.shard = (self.contexts + mix(self.successors * _MIX) % spread) % np.uint64(shards)
 
+    def shares(self, answers: list[dict]) -> np.ndarray:
+        """The share that each entry has of its context, from the answers of the shards."""
+        found, code = {x["shard"]: np.frombuffer(x["codes"], np.uint16) for x in answers}, np.zeros(len(self.shard), dtype=np.int64)
+        for shard, at in _cut(self.shard):
+            code[at] = found[shard]
+        return np.where(code > 0, 10.0 ** ((1 - code) * STEP), 0.0)
 
-def find_pairs(blocks: DataFrame, shards: int, documents: int) -> DataFrame:
-    """``block, shard, codes`` of each block's pairs, and the shard's ``tokens`` and ``single``
+
+class _Triples:
+    """The distinct triples of a block whose first two words occur together more than once.
+
+    ``place`` is -1 for tokens without such a triple.
+    """
+
+    shares = _Pairs.shares
+
+    def __init__(self, row: dict, shards: int, documents: int, pairs: _Pairs | None = None):
+        p = pairs or _Pairs(row, shards, documents)
+        self.lengths = p.lengths
+        together = np.rint(p.totals * p.shares(row["pair_codes"])).astype(np.int64)
+        before = np.r_[0, p.place[:-1]]
+        known = together[before] > 1
+        known[np.r_[0, np.cumsum(p.lengths)[:-1]]] = False  # nothing is in front of a text's first token
+        n = len(p.words)
+        self.pairs, place = np.unique(before[known] * n + p.tokens[known], return_inverse=True)
+        self.place = np.full(len(known), -1)
+        self.place[known] = place
+        pair = self.pairs // n
+        self.contexts = mix(p.contexts[pair] * _MIX + p.successors[pair])
+        self.successors, self.totals = p.words[self.pairs % n], together[pair]
+        spread = (self.totals // SHARD_TOKENS * 8 + 1).astype(np.uint64)
+        self.shard = (self.contexts + mix(self.successors * _MIX) % spread) % np.uint64(shards)
+
+
+def find_shares(blocks: DataFrame, level: type[_Pairs] | type[_Triples], shards: int, documents: int) -> DataFrame:
+    """``block, shard, codes`` of each block's pairs or triples, and the shard's ``tokens`` and ``single``
     tokens by the bit length of the context's total, on one of its rows."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                p = _Pairs(row, shards, documents)
-                training = np.repeat(~np.array(row["held_out"], dtype=bool), p.lengths)
+                p = level(row, shards, documents)
+                training = np.repeat(~np.array(row["held_out"], dtype=bool), p.lengths) & (p.place >= 0)
                 uses = np.bincount(p.place[training], minlength=len(p.pairs)).astype(np.uint32)
                 cut = list(_cut(p.shard))
                 groups = [np.flatnonzero(np.r_[True, p.contexts[at][1:] != p.contexts[at][:-1]]) for _, at in cut]
@@ -272,7 +307,16 @@ def find_pairs(blocks: DataFrame, shards: int, documents: int) -> DataFrame:
     sent = blocks.mapInArrow(send, "shard long, block long, contexts binary, totals binary, fans binary, successors binary, uses binary")
     found = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _by_shard(answer, ["block", "shard", "codes", "tokens", "single"]), "block long, shard long, codes binary, tokens array<long>, single array<long>")
-    return stored(found, "pair-codes")
+    return stored(found, "shares")
+
+
+def _weights(shares: DataFrame) -> np.ndarray:
+    """Weight of the shorter context, by the bit length of the longer one's total."""
+    sums = shares.where("tokens is not null").select(F.posexplode(F.arrays_zip("tokens", "single")).alias("size", "x"))
+    weight = np.ones(64)
+    for size, tokens, single in sums.groupBy("size").agg(F.sum("x.tokens"), F.sum("x.single")).collect():
+        weight[size] = (single + 1) / (tokens + 2)
+    return weight
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -294,35 +338,35 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     vocabulary = counts.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     gather = lambda df, value, name: df.groupBy("block").agg(F.collect_list(F.struct("shard", value)).alias(name))
     counted = blocks.join(gather(counts, "counts", "word_counts"), "block")
-    codes = find_pairs(counted.select("block", "held_out", "lengths", "words", "tokens", "word_counts"), shards, documents)
-    sums = codes.where("tokens is not null").select(F.posexplode(F.arrays_zip("tokens", "single")).alias("size", "x")).groupBy("size").agg(F.sum("x.tokens"), F.sum("x.single")).collect()
-    weight = np.ones(64)
-    for size, tokens, single in sums:
-        weight[size] = (single + 1) / (tokens + 2)
+    columns = ["held_out", "lengths", "words", "tokens", "word_counts"]
+    pairs = find_shares(counted.select("block", *columns), _Pairs, shards, documents)
+    counted = counted.join(gather(pairs, "codes", "pair_codes"), "block")
+    triples = find_shares(counted.select("block", *columns, "pair_codes"), _Triples, shards, documents)
+    after_one, after_two = _weights(pairs), _weights(triples)
+
+    def mixed(level: _Pairs | _Triples, answers: list[dict], weight: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        back = np.where(level.totals > 0, weight[np.frexp(level.totals.astype(float))[1]], 1.0)
+        share, at = level.shares(answers), level.place
+        return np.where(at >= 0, (1 - back[at]) * share[at] + back[at] * shorter, shorter) if len(share) else shorter
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
                 p = _Pairs(row, shards, documents)
-                found = {x["shard"]: np.frombuffer(x["codes"], np.uint16) for x in row["pair_codes"]}
-                code = np.empty(len(p.pairs), dtype=np.int64)
-                for shard, at in _cut(p.shard):
-                    code[at] = found[shard]
-                share = np.where(code > 0, 10.0 ** ((1 - code) * STEP), 0.0)
-                back = np.where(p.totals > 0, weight[np.frexp(p.totals.astype(float))[1]], 1.0)
-                word = (p.counts + 1) / (n + vocabulary + 1)
-                pair = np.log10((1 - back) * share + back * word[p.pairs % (len(p.words) + 1)])
+                word = ((p.counts + 1) / (n + vocabulary + 1))[p.tokens]
+                chance = mixed(p, row["pair_codes"], after_one, word)
+                chance = mixed(_Triples(row, shards, documents, p), row["triple_codes"] or [], after_two, chance)
                 starts = np.r_[0, np.cumsum(p.lengths)[:-1]]
                 total = lambda x: np.add.reduceat(x, starts)
                 ids = batch.column("ids")[i].values
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(row["held_out"], pa.bool_()), pa.array(p.lengths), pa.array(total((p.counts > 0)[p.tokens].astype(np.int64))),
-                    pa.array(np.full(len(ids), n, dtype=np.int64)), pa.array(total(np.log10(word)[p.tokens])), pa.array(total(pair[p.place]))],
+                    pa.array(np.full(len(ids), n, dtype=np.int64)), pa.array(total(np.log10(word))), pa.array(total(np.log10(chance)))],
                     names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = f"`{key}` {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    ready = counted.join(gather(codes, "codes", "pair_codes"), "block")
-    return ready.select("ids", "held_out", "lengths", "words", "tokens", "word_counts", "pair_codes").mapInArrow(score, schema)
+    ready = counted.join(gather(triples, "codes", "triple_codes"), "block", "left")
+    return ready.select("ids", *columns, "pair_codes", "triple_codes").mapInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
