@@ -38,6 +38,8 @@ SHARD_TOKENS = 1_000_000
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Quantisation of log10 probabilities: 16 bits, 0 for a pair that is not there.
 STEP = 2.5e-4
+#: Successors are told apart by so many bits, behind the rank of their context, which makes them one rising sequence.
+SUCCESSOR_BITS = np.uint64(40)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -92,7 +94,8 @@ class TrieShard:
         starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]][:len(contexts)])
         self.contexts = EliasFano(contexts[starts], file)
         self.pointers = EliasFano(np.r_[starts, len(contexts)].astype(np.uint64), file)
-        self.successors = _mapped(successors, file)
+        rank = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(np.r_[starts, len(contexts)]))
+        self.successors = EliasFano(rank << SUCCESSOR_BITS | successors, file)
         self.codes = _mapped(np.clip(1 - np.log10(self.counts / self.totals) / STEP, 1, 65535).astype(np.uint16), file)
 
     def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -101,16 +104,12 @@ class TrieShard:
         out = np.zeros(len(contexts), dtype=np.uint16)
         if not len(known):
             return out
-        at = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
-        here = np.flatnonzero(known[at] == contexts)
-        low, high, wanted = pointers[at[here]], pointers[at[here] + 1], successors[here]
-        end = high.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.successors[np.minimum(middle, len(self.successors) - 1)] < wanted)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        hit = (low < end) & (self.successors[np.minimum(low, len(self.successors) - 1)] == wanted)
-        out[here[hit]] = self.codes[low[hit]]
+        rank = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
+        stored = self.successors.values()
+        wanted = rank.astype(np.uint64) << SUCCESSOR_BITS | successors
+        at = np.minimum(np.searchsorted(stored, wanted), pointers[rank + 1] - 1)
+        hit = (known[rank] == contexts) & (stored[at] == wanted)
+        out[hit] = self.codes[at[hit]]
         return out
 
 
@@ -125,6 +124,16 @@ def _long(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The lowest byte of every number, then the next ones: small numbers then compress well on their way."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+
+
+def _unplaned(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _binary(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([p.tobytes() for p in parts], pa.binary())
 
@@ -283,15 +292,16 @@ def find_shares(blocks: DataFrame, level: type[_Pairs] | type[_Triples], shards:
                 groups = [np.flatnonzero(np.r_[True, p.contexts[at][1:] != p.contexts[at][:-1]]) for _, at in cut]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([s for s, _ in cut], pa.int64()), pa.array([row["block"]] * len(cut), pa.int64()),
-                    _binary([p.contexts[at][g] for (_, at), g in zip(cut, groups)]), _binary([p.totals[at][g] for (_, at), g in zip(cut, groups)]),
-                    _binary([np.diff(np.r_[g, len(at)]).astype(np.uint32) for (_, at), g in zip(cut, groups)]),
-                    _binary([_short(p.successors[at]) for _, at in cut]), _binary([uses[at] for _, at in cut])],
+                    _binary([p.contexts[at][g] for (_, at), g in zip(cut, groups)]), _binary([_planes(p.totals[at][g]) for (_, at), g in zip(cut, groups)]),
+                    _binary([_planes(np.diff(np.r_[g, len(at)]).astype(np.uint32)) for (_, at), g in zip(cut, groups)]),
+                    _binary([_short(p.successors[at]) for _, at in cut]), _binary([_planes(uses[at]) for _, at in cut])],
                     names=["shard", "block", "contexts", "totals", "fans", "successors", "uses"])
 
     def answer(rows: list[dict]) -> list[pa.Array]:
-        join = lambda c, t: np.concatenate([np.frombuffer(r[c], t) for r in rows])
+        join = lambda c, t: np.concatenate([_unplaned(r[c], t) for r in rows])
         fans = join("fans", np.uint32)
-        contexts, totals = np.repeat(join("contexts", np.uint64), fans), np.repeat(join("totals", np.int64), fans)
+        contexts = np.repeat(np.concatenate([np.frombuffer(r["contexts"], np.uint64) for r in rows]), fans)
+        totals = np.repeat(join("totals", np.int64), fans)
         successors, uses = np.concatenate([_long(r["successors"]) for r in rows]), join("uses", np.uint32).astype(np.int64)
         with tempfile.TemporaryFile() as file:
             trie = TrieShard(contexts, totals, successors, uses, file)
