@@ -114,7 +114,7 @@ class TrieShard:
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
-    """The upper 40 bits, which tell the successors of one context apart, in five bytes each."""
+    """The upper 40 bits, which tell a shard's contexts and the successors of one context apart, in five bytes each."""
     return (hashes >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
 
 
@@ -292,7 +292,7 @@ def find_shares(blocks: DataFrame, level: type[_Pairs] | type[_Triples], shards:
                 groups = [np.flatnonzero(np.r_[True, p.contexts[at][1:] != p.contexts[at][:-1]]) for _, at in cut]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([s for s, _ in cut], pa.int64()), pa.array([row["block"]] * len(cut), pa.int64()),
-                    _binary([p.contexts[at][g] for (_, at), g in zip(cut, groups)]), _binary([_planes(p.totals[at][g]) for (_, at), g in zip(cut, groups)]),
+                    _binary([_short(p.contexts[at][g]) for (_, at), g in zip(cut, groups)]), _binary([_planes(p.totals[at][g]) for (_, at), g in zip(cut, groups)]),
                     _binary([_planes(np.diff(np.r_[g, len(at)]).astype(np.uint32)) for (_, at), g in zip(cut, groups)]),
                     _binary([_short(p.successors[at]) for _, at in cut]), _binary([_planes(uses[at]) for _, at in cut])],
                     names=["shard", "block", "contexts", "totals", "fans", "successors", "uses"])
@@ -300,7 +300,7 @@ def find_shares(blocks: DataFrame, level: type[_Pairs] | type[_Triples], shards:
     def answer(rows: list[dict]) -> list[pa.Array]:
         join = lambda c, t: np.concatenate([_unplaned(r[c], t) for r in rows])
         fans = join("fans", np.uint32)
-        contexts = np.repeat(np.concatenate([np.frombuffer(r["contexts"], np.uint64) for r in rows]), fans)
+        contexts = np.repeat(np.concatenate([_long(r["contexts"]) for r in rows]), fans)
         totals = np.repeat(join("totals", np.int64), fans)
         successors, uses = np.concatenate([_long(r["successors"]) for r in rows]), join("uses", np.uint32).astype(np.int64)
         with tempfile.TemporaryFile() as file:
