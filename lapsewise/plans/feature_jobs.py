@@ -14,10 +14,12 @@ from lapsewise.plans import common
 from lapsewise.plans.reference_sql import (
     FEATURES, RAW_CTE, RAW_WITH_LATE_CTE, CLEAN_CTE, STORE, features_cte, ratio, with_ctes,
 )
+from lapsewise.plans.store_view import publish_feature_store
 from lapsewise.schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
 from lapsewise.session import checkpoint_once
+from lapsewise.sources.live import write_load
 from lapsewise.sources.sheets import read_late_lines
-from lapsewise.sources.tables import publish_view, replace_table
+from lapsewise.sources.tables import latest_load, replace_table
 
 FEATURE_COLS = ", ".join(FEATURE_COLUMNS)
 STORE_COLS = ", ".join(FEATURE_STORE_COLUMNS)
@@ -105,8 +107,8 @@ def rfm_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or common.warehouse_dir(spark, data_dir)
     lines = common.order_lines(spark, data_dir)
     summary = replace_table(features.order_summary(lines), os.path.join(out_dir, "order_summary"))
-    feats = replace_table(features.distributor_features(lines, summary=summary),
-                          os.path.join(out_dir, "distributor_features"))
+    feats = write_load(features.distributor_features(lines, summary=summary),
+                       os.path.join(out_dir, "distributor_features"))
     if report:
         reports.churn_distribution(feats).show()
         reports.feature_means(feats).show()
@@ -124,7 +126,7 @@ def refresh_features_with_late_lines(spark: SparkSession, data_dir: str,
     raw = common.raw_lines(spark, data_dir).unionByName(read_late_lines(spark, data_dir))
     lines = cleaning.price_lines(cleaning.clean_lines(raw))
     feats = features.distributor_features(lines)
-    return replace_table(feats, os.path.join(out_dir, "distributor_features"))
+    return write_load(feats, os.path.join(out_dir, "distributor_features"))
 
 
 REFRESH_FEATURES_WITH_LATE_LINES_SQL = with_ctes(RAW_WITH_LATE_CTE, CLEAN_CTE, features_cte(),
@@ -147,13 +149,18 @@ RFM_SEGMENTS_SQL = with_ctes(*STORE, body="SELECT * FROM segments")
 FEATURE_STORE_VIEW = "feature_store"
 
 
-def feature_store_publish(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
-    """Publish the feature store as a view for SQL users; print its checks."""
-    lines = common.order_lines(spark, data_dir)
-    store = segments.feature_store(common.distributor_features(spark, data_dir))
-    view = publish_view(store, FEATURE_STORE_VIEW)
+def feature_store_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          report: bool = True) -> DataFrame:
+    """Publish the feature store as a view for SQL users; print its checks.
+
+    The view reads the stored features and scores them on each read, so it shows
+    what :func:`refresh_features_with_late_lines` stores later.
+    """
+    out_dir = out_dir or common.warehouse_dir(spark, data_dir)
+    rfm_feature_build(spark, data_dir, out_dir, report=False)
+    view = publish_feature_store(spark, os.path.join(out_dir, "distributor_features"), FEATURE_STORE_VIEW)
     if report:
-        reports.table_counts(features.order_summary(lines), view).show()
+        reports.table_counts(latest_load(spark, os.path.join(out_dir, "order_summary")), view).show()
         reports.segment_report(view).show(truncate=False)
         segments.store_preview(view).show()
     return view

@@ -1,4 +1,4 @@
-"""Stored tables: replace, append, read back, publish as a view, export.
+"""Stored tables: replace, append, read back, export.
 
 Tables are Parquet folders under a warehouse root that lives in the shared
 folder of the cluster.
@@ -51,12 +51,6 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(source)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` to SQL users under ``name``; the view recomputes on read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one CSV file with a header row (small result tables only).
 
