@@ -9,10 +9,13 @@ formed from whole numbers (twice the statistic) before one division.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsewise.functions.exact import ratio_round
 from lapsewise.functions.ranking import prefix_sums
@@ -141,3 +144,47 @@ def cascade_routing(scored: DataFrame, first_stage: str = "naive_bayes",
         "route", F.when((p <= low) | (p >= high), "confident").otherwise("uncertain"))
     per = rows.groupBy("route").agg(F.count(F.lit(1)).alias("n"))
     return per.select("route", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+
+
+@F.pandas_udf(T.DoubleType())
+def _two_sided_p(z: pd.Series) -> pd.Series:
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)))
+
+
+def auc_difference_test(scored: DataFrame) -> DataFrame:
+    """For each pair of models, whether their ROC-AUC differ by more than chance (DeLong's test).
+
+    Both models are judged on the distributors that both have scored.  The share
+    of the other class that a distributor is ranked right against is found from
+    running counts at each distinct score; a pair with fewer than two
+    distributors of a class has no figures.
+    """
+    pair = ["model_a", "model_b"]
+    names = scored.agg(F.sort_array(F.collect_set("model")).alias("names"))  # as many as there are models
+    pairs = names.select("names", F.explode("names").alias("model_a")).select(
+        "model_a", F.explode(F.filter("names", lambda m: m > F.col("model_a"))).alias("model_b"))
+    used = scored.where("p_churn IS NOT NULL AND NOT isnan(p_churn) AND label IN (0, 1)")
+    one, other = [used.select("distributor_id", "label", F.col("model").alias(f"model_{s}"), F.col("p_churn").alias(s)) for s in "ab"]
+    both = one.join(other, ["distributor_id", "label"]).where("model_a < model_b")
+    sides = both.select(*pair, "distributor_id", "label", F.inline(F.array(
+        *[F.struct(F.lit(s).alias("side"), F.col(s).alias("p_churn")) for s in "ab"])))
+    keys = [*pair, "side"]
+    running = _with_running_negatives(_score_counts(sides, keys), keys)
+    # Twice the number ranked right against, for label 0 less twice all of label 1, which cancels between the models.
+    right = F.when(F.col("label") == 1, 2 * F.col("cum_neg") - F.col("neg")).otherwise(F.col("pos") - 2 * F.col("cum_pos"))
+    ranked = sides.join(running, [*keys, "p_churn"]).groupBy(*pair, "distributor_id", "label").agg(
+        *[F.sum(F.when(F.col("side") == s, right)).alias(s) for s in "ab"])
+    churned, gap = F.col("label") == 1, (F.col("a") - F.col("b")).cast("double")
+    sums = ranked.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("distributors"), F.count_if(churned).alias("p"), F.count_if(~churned).alias("n"),
+        *[F.sum(F.when(churned, F.col(s))).alias(s) for s in "ab"],
+        F.var_samp(F.when(churned, gap)).alias("var_p"), F.var_samp(F.when(~churned, gap)).alias("var_n"))
+    p, n = F.col("p").cast("double"), F.col("n").cast("double")
+    enough = (F.col("p") > 1) & (F.col("n") > 1)
+    figures = sums.select(
+        *pair, "distributors", *[F.when(enough, F.col(s) / (2 * p * n)).alias(f"auc_{s}") for s in "ab"],
+        F.when(enough, F.sqrt(F.col("var_p") / (4 * n * n * p) + F.col("var_n") / (4 * p * p * n))).alias("std_error"))
+    z = F.when(F.col("std_error") >= 1e-12, (F.col("auc_a") - F.col("auc_b")) / F.col("std_error"))
+    tested = figures.where(z.isNotNull()).select(*pair, F.round(_two_sided_p(z), 6).alias("p_value"))
+    return pairs.join(figures, pair, "left").join(tested, pair, "left").select(
+        *pair, F.coalesce("distributors", F.lit(0)).alias("distributors"), "auc_a", "auc_b", "std_error", "p_value")

@@ -198,3 +198,8 @@ def search_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_FOLD_SUMMARY_SQL = SEARCH_CTE + """SELECT search, candidate_no, params, folds, mean_score,
   std_score, CAST(rank() OVER (PARTITION BY search ORDER BY mean_exact DESC NULLS LAST) AS INTEGER) AS rank
 FROM c"""
+
+
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model really ranks distributors better than another."""
+    return scoring.auc_difference_test(_scores(spark, data_dir))
