@@ -1,32 +1,31 @@
 """Excel workbooks (.xlsx) as raw invoice lines.
 
-The raw lines are exported as workbooks with one sheet per period.  Spark
-has no Excel source, so the files are read with the ``binaryFile`` source
-(one row per workbook) and each workbook is decoded in ``mapInPandas``:
-an .xlsx file is a zip of XML parts (the sheet list, shared strings and one
-XML document per sheet).  Many workbooks load in parallel, one task each;
-a single workbook cannot be split, as the format has no row boundaries a
-reader could seek to.
-
-Cells follow the fixed raw schema: IDs and codes stay text (a whole number
-stored as a numeric cell is written without a decimal point), quantity and
-price are doubles, and the invoice time is converted from Excel's serial
-day number (days since 1899-12-30) to a timestamp without time zone.
+The raw lines are exported as workbooks with one sheet per period.  An .xlsx
+file is a zip of XML parts, so one task has to unpack each workbook.  It does no
+more than that: it streams every wanted sheet out in blocks of whole rows, with
+the shared texts put in their cells.  The blocks are spread over the
+cluster, and Spark's own XML reader turns them into lines there, so a workbook
+far larger than the rest does not hold up the load.
+
+Text stays as stored.  A whole number in a text column becomes its plain
+digits, times are serial days since 1899-12-30, rounded to the second.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.schemas import RAW_COLUMNS
+from lapsewise.session import ship_package
 
 # Workbook column headers and the canonical names they load into.
 WORKBOOK_HEADERS = {
@@ -41,125 +40,114 @@ WORKBOOK_HEADERS = {
 }
 
 DEFAULT_SHEETS = ("Year 2009-2010", "Year 2010-2011")
-TEXT_COLUMNS = {"invoice_no", "stock_code", "description", "distributor_id", "country"}
-NUMBER_COLUMNS = {"quantity", "unit_price"}
-EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-RAW_SCHEMA_DDL = ("invoice_no string, stock_code string, description string, quantity double, "
-                  "invoice_date timestamp_ntz, unit_price double, distributor_id string, country string")
+BLOCK_BYTES = 1 << 20
+
+_BLOCK_SCHEMA = "workbook string, sheet string, block int, head string, rows string"
+_ROWS_SCHEMA = "row array<struct<_r: string, c: array<struct<_r: string, _t: string, v: string, `is`: struct<t: string>>>>>"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_REF = re.compile(r"([A-Z]+)")
-
-
-def _column_index(ref: str) -> int:
-    letters = _REF.match(ref).group(1)
-    idx = 0
-    for ch in letters:
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def _sheet_targets(zf: zipfile.ZipFile) -> dict[str, str]:
-    book = ET.fromstring(zf.read("xl/workbook.xml"))
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", _NS)}
-    out = {}
-    for s in book.find("m:sheets", _NS).findall("m:sheet", _NS):
-        t = target[s.get(f"{{{_NS['r']}}}id")].lstrip("/")
-        out[s.get("name")] = t if t.startswith("xl/") else f"xl/{t}"
-    return out
-
-
-def _cell_value(c, shared: list[str]):
-    kind = c.get("t")
-    if kind == "inlineStr":
-        node = c.find("m:is", _NS)
-        return _text(node) if node is not None else None
-    v = c.find("m:v", _NS)
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    if kind in ("str", "d", "e"):
-        return v.text
-    if kind == "b":
-        return v.text == "1"
-    return float(v.text)
-
-
-def _as_text(v) -> str | None:
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    if isinstance(v, float):
-        return str(int(v)) if v.is_integer() else repr(v)
-    return str(v)
-
-
-def _as_time(v) -> dt.datetime | None:
-    if v is None:
-        return None
-    if isinstance(v, float):
-        # Serial days carry float noise; whole milliseconds are exact enough.
-        return EXCEL_EPOCH + dt.timedelta(milliseconds=round(v * 86_400_000))
-    return dt.datetime.fromisoformat(str(v))
-
-
-def _as_number(v) -> float | None:
-    if v is None or v == "":
-        return None
-    try:
-        return float(v)
-    except (TypeError, ValueError):
-        return float("nan")
-
-
-def sheet_rows(content: bytes, sheet: str, headers: dict[str, str] = WORKBOOK_HEADERS) -> pd.DataFrame:
-    """Rows of one named sheet as a pandas frame with the canonical columns."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    part = _sheet_targets(zf)[sheet]
-    data = ET.fromstring(zf.read(part)).find("m:sheetData", _NS)
-    rows = data.findall("m:row", _NS) if data is not None else []
-    if not rows:
-        return pd.DataFrame(columns=RAW_COLUMNS)
-    head = {_column_index(c.get("r")): _cell_value(c, shared) for c in rows[0].findall("m:c", _NS)}
-    columns = {i: headers[str(h)] for i, h in head.items() if h is not None and str(h) in headers}
-    out = {name: [] for name in RAW_COLUMNS}
-    for row in rows[1:]:
-        cells = {_column_index(c.get("r")): _cell_value(c, shared) for c in row.findall("m:c", _NS)}
-        for i, name in columns.items():
-            out[name].append(cells.get(i))
-        for name in set(RAW_COLUMNS) - set(columns.values()):
-            out[name].append(None)
-    frame = pd.DataFrame(out, dtype=object)
-    for name in TEXT_COLUMNS:
-        frame[name] = frame[name].map(_as_text).astype(object)
-    for name in NUMBER_COLUMNS:
-        frame[name] = frame[name].map(_as_number).astype("float64")
-    frame["invoice_date"] = pd.to_datetime(frame["invoice_date"].map(_as_time))
-    return frame[RAW_COLUMNS]
+_SHEET_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_PREFIX = re.compile(rb"<(/?)\w+:")
+_ROW_END = re.compile(rb"</row>|<row\b[^>]*/>")
+_SHARED = re.compile(r't="s"([^>]*)><v>(\d+)</v>')
+
+
+def _parts(book: zipfile.ZipFile) -> dict[str, str]:
+    """The XML part of each sheet, by the sheet's name."""
+    links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels")).findall("pr:Relationship", _NS)
+    target = {r.get("Id"): r.get("Target") for r in links}
+    sheets = ET.fromstring(book.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS)
+    return {s.get("name"): "xl/" + target[s.get(_SHEET_ID)].lstrip("/").removeprefix("xl/") for s in sheets}
+
+
+def _shared_texts(book: zipfile.ZipFile) -> list[str]:
+    """The texts that cells refer to by number, as they are written in XML."""
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    items = ET.fromstring(book.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)
+    plain = ("".join(t.text or "" for t in item.iterfind(".//m:t", _NS)) for item in items)
+    return [escape(text, {"\r": "&#13;"}) for text in plain]
+
+
+def _row_blocks(part, size: int) -> Iterator[str]:
+    """The sheet's rows as XML text, cut between rows about every ``size`` bytes; the first row comes alone."""
+    rest, first = b"", True
+    while True:
+        read = part.read(size)
+        rest += read
+        text = _PREFIX.sub(rb"<\1", rest)
+        ends = [m.end() for m in _ROW_END.finditer(text)]
+        if ends:
+            start = text.find(b"<row")
+            if first:
+                yield text[start:ends[0]].decode()
+                start, first = ends[0], False
+            if ends[-1] > start:
+                yield text[start:ends[-1]].decode()
+            rest = text[ends[-1]:]
+        if not read:
+            return
+
+
+def _unpack(sheets: Sequence[str], size: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            for path, content in zip(files["path"], files["content"]):
+                book = zipfile.ZipFile(io.BytesIO(content))
+                parts, texts = _parts(book), _shared_texts(book)
+                for sheet in [s for s in sheets if s in parts]:
+                    with book.open(parts[sheet]) as part:
+                        blocks = (_SHARED.sub(lambda m: f't="str"{m[1]}><v>{texts[int(m[2])]}</v>', rows)
+                                  for rows in _row_blocks(part, size))
+                        head = next(blocks, "")
+                        for number, rows in enumerate(blocks):
+                            yield pd.DataFrame({"workbook": [path], "sheet": [sheet], "block": [number], "head": [head], "rows": [rows]})
+    return run
+
+
+def _rows(xml: str) -> Column:
+    whole = F.concat(F.lit("<rows>"), F.col(xml), F.lit("</rows>"))
+    return F.from_xml(whole, _ROWS_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})["row"]
+
+
+def _cells(row: Column) -> Column:
+    """Column letters, text and kind of a row's cells."""
+    return F.transform(row["c"], lambda c: F.named_struct(
+        F.lit("letters"), F.regexp_extract(c["_r"], "^[A-Z]+", 0),
+        F.lit("text"), F.when(c["_t"] == "inlineStr", c["is"]["t"]).otherwise(c["v"]),
+        F.lit("kind"), F.coalesce(c["_t"], F.lit("n"))))
+
+
+def _value(header: str, name: str) -> Column:
+    """The cell below ``header``, in the type of the canonical column ``name``."""
+    letters = F.get(F.filter("titles", lambda t: t["text"] == header), F.lit(0))["letters"]
+    cell = F.get(F.filter("cells", lambda c: c["letters"] == letters), F.lit(0))
+    text, number = cell["text"], cell["text"].try_cast("double")
+    if name in ("quantity", "unit_price"):
+        return number.alias(name)
+    if name == "invoice_date":
+        seconds = F.round(number * 86400).cast("long")
+        counted = F.timestamp_add("SECOND", seconds, F.lit("1899-12-30").cast("timestamp_ntz"))
+        return F.when(cell["kind"] == "n", counted).otherwise(text.try_cast("timestamp_ntz")).alias(name)
+    whole = (cell["kind"] == "n") & (number == F.floor(number))
+    return F.when(whole, number.cast("decimal(38,0)").cast("string")).otherwise(text).alias(name)
+
+
+def workbook_lines(files: DataFrame, sheets: Sequence[str] = DEFAULT_SHEETS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Raw invoice lines of the named sheets of every workbook in ``files`` (``path``, ``content``).
+
+    Nothing is cleaned: each sheet row below the headers is a line, and an empty cell is null.
+    """
+    ship_package(files.sparkSession)
+    blocks = files.select("path", "content").mapInPandas(_unpack(sheets, block_bytes), _BLOCK_SCHEMA)
+    spread = blocks.repartition("workbook", "sheet", "block")
+    # Every block has rows.  A plain explode would look for empty ones first, parsing each block before it is spread.
+    titled = spread.select(_cells(F.get(_rows("head"), F.lit(0))).alias("titles"), _rows("rows").alias("rows"))
+    lines = titled.select("titles", F.explode_outer("rows").alias("row")).select("titles", _cells(F.col("row")).alias("cells"))
+    return lines.select(*[_value(header, name) for header, name in WORKBOOK_HEADERS.items()]).select(*RAW_COLUMNS)
 
 
 def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
-    """Raw invoice lines of the named sheets of every workbook under ``path``
-    (a folder or glob), one task per workbook."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for content in pdf["content"]:
-                names = _sheet_targets(zipfile.ZipFile(io.BytesIO(content)))
-                for sheet in sheets:
-                    if sheet in names:
-                        yield sheet_rows(bytes(content), sheet)
-
-    return files.select("content").mapInPandas(decode, RAW_SCHEMA_DDL)
+    """Raw invoice lines of the named sheets of every workbook under ``path`` (a folder or glob)."""
+    return workbook_lines(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path), sheets)

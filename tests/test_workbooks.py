@@ -5,7 +5,7 @@ import os
 import tempfile
 import zipfile
 
-from lapsewise.sources.workbooks import read_workbooks
+from lapsewise.sources.workbooks import read_workbooks, workbook_lines
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -68,3 +68,34 @@ def test_workbook_round_trip(spark):
     assert got[0]["invoice_date"] == dt.datetime(2010, 12, 1, 8, 26)
     assert got[1]["description"] == "  HAND WARMER " and got[1]["unit_price"] == 1.85
     assert got[2]["distributor_id"] is None and got[2]["description"] is None
+
+
+def _book(strings_first, rows, sheet="Year 2009-2010"):
+    """A workbook whose sheet holds ``rows`` of XML as they are."""
+    folder = tempfile.mkdtemp(prefix="books-")
+    path = os.path.join(folder, "book.xlsx")
+    _write_workbook(path, [(sheet, [strings_first])])
+    with zipfile.ZipFile(path) as made:
+        parts = {n: made.read(n).decode() for n in made.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace("</sheetData>", rows + "</sheetData>")
+    with zipfile.ZipFile(path, "w") as zf:
+        for name, xml in parts.items():
+            zf.writestr(name, xml)
+    return folder
+
+
+def test_blocks_lose_no_row_and_keep_odd_cells(spark):
+    rows = "".join(f'<row r="{i}" spans="1:8" x14ac:dyDescent="0.25"><c r="A{i}"><v>{i}</v></c>'
+                   f'<c r="C{i}" t="inlineStr"><is><t xml:space="preserve"> é &lt;{i}&gt; &amp; </t></is></c></row>' for i in range(2, 500))
+    folder = _book(HEAD, rows + '<row r="500"/><row r="501"><c r="B501" t="str"><v>007</v></c><c r="B502"/></row>')
+    files = spark.read.format("binaryFile").load(folder)
+    for size in (64, 5000, 1 << 20):
+        got = workbook_lines(files, block_bytes=size).collect()
+        assert len(got) == 500
+        assert {(r["invoice_no"], r["description"]) for r in got if r["invoice_no"]} == {(str(i), f" é <{i}> & ") for i in range(2, 500)}
+        assert sorted((r["stock_code"] or "", r["country"]) for r in got)[-1] == ("007", None)
+
+
+def test_other_sheets_and_headers_alone_give_no_rows(spark):
+    for sheet in ("Notes", "Year 2010-2011"):
+        assert read_workbooks(spark, _book(HEAD, "", sheet)).collect() == []
