@@ -120,3 +120,12 @@ def test_forest_scores_rows_and_ranks_the_signal_first(spark):
     assert rules["L"]["support"] + rules["R"]["support"] == rules["root"]["support"]
     fits = train.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate("abcd")]).where(rules["R"]["rule"])
     assert fits.count() == rules["R"]["support"]
+
+
+def test_trees_grown_together_equal_trees_grown_alone():
+    s = _sample(400)
+    for params in (TreeParams(features=2, drawn=1.0), TreeParams(min_leaf=3, impurity="entropy", drawn=0.5)):
+        together = trees.grow_many(s, params, [4, 0, 7])
+        for number, tree in zip([4, 0, 7], together):
+            assert all(np.array_equal(a, b) for a, b in zip(tree, trees.grow(s, params, number)))
+    assert len({len(tree.left) for tree in together}) > 1
