@@ -24,3 +24,9 @@ def test_orders_are_summed_up_where_their_lines_were_cleaned(spark, capsys):
     summary.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
     assert summary.agg(F.sum("line_items"), F.sum("unique_products")).first()[:] == (40, 40)
+
+
+def test_more_input_is_dealt_to_more_parts(spark):
+    raw = _raw(spark, parts=9)
+    assert cleaning.by_invoice(raw).rdd.getNumPartitions() == 9 * cleaning.PARTS_PER_SPLIT
+    assert cleaning.quarantine_lines(raw.unionByName(raw)).where("reason = 'duplicate'").count() == 40
