@@ -30,3 +30,8 @@ def test_more_input_is_dealt_to_more_parts(spark):
     raw = _raw(spark, parts=9)
     assert cleaning.by_invoice(raw).rdd.getNumPartitions() == 9 * cleaning.PARTS_PER_SPLIT
     assert cleaning.quarantine_lines(raw.unionByName(raw)).where("reason = 'duplicate'").count() == 40
+
+
+def test_line_keys_are_short_and_tell_lines_apart(spark):
+    keys = [bytes(r[0]) for r in _raw(spark).select(cleaning.line_key()).collect()]
+    assert len(set(keys)) == 40 and {len(k) for k in keys} == {16}
