@@ -77,7 +77,7 @@ PRODUCT_DIVERSITY_SQL = with_ctes(*FEATURES, body="SELECT * FROM diversity")
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct products and categories for very large line tables."""
+    """Hash-based estimates of distinct products and categories for very large line tables."""
     return features.approx_product_diversity(common.order_lines(spark, data_dir))
 
 

@@ -35,3 +35,9 @@ def test_more_input_is_dealt_to_more_parts(spark):
 def test_line_keys_are_short_and_tell_lines_apart(spark):
     keys = [bytes(r[0]) for r in _raw(spark).select(cleaning.line_key()).collect()]
     assert len(set(keys)) == 40 and {len(k) for k in keys} == {16}
+
+
+def test_estimated_products_are_close_for_large_and_small_distributors(spark):
+    lines = spark.range(3001).select(F.when(F.col("id") == 0, "a").otherwise("b").alias("distributor_id"), F.format_string("%04d", "id").alias("stock_code"))
+    found = {r["distributor_id"]: (r["unique_skus"], r["product_categories"]) for r in features.approx_product_diversity(lines).collect()}
+    assert found == {"a": (1, 1), "b": (3000, 31)}
