@@ -37,8 +37,6 @@ GENERATORS = {
     "number": (r"(?<![0-9A-Za-z+.])\(?[0-9]{2,5}+(?:[)\x20./-]{1,2}+[0-9]{2,5}+){1,4}+(?![0-9A-Za-z])", "phone"),
     "masked": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]{1,63}+(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]{1,63}+)++", "email"),
 }
-#: Bound on the labelled candidates that the trees are fitted on, and on those that set the threshold.
-TRAINING_ROWS = 20_000
 #: Digits that a phone number has at least.
 PHONE_DIGITS = 7
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
@@ -124,6 +122,16 @@ def _forms(value: Column) -> Column:
     return F.array(value, national, *[F.array_join(groups, mark) for mark in ("-", ".", " ")])
 
 
+def _examples(labelled: DataFrame) -> DataFrame:
+    """All labelled spans as features, with the number of spans alike in all of them as ``weight``.
+
+    Spans of even rows have ``half`` 0, to learn from; the others set the threshold.
+    """
+    phone = (F.col("kind") == "phone") & F.col("well_formed")
+    every = _with_features(labelled.withColumn("value", F.explode(F.when(phone, _forms(F.col("value"))).otherwise(F.array("value")))))
+    return every.groupBy("label", (F.col("row") % 2).alias("half"), *_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def judge(spans: DataFrame) -> DataFrame:
     """The candidates among ``spans`` that boosted trees accept: ``row, id, kind, start, end``.
 
@@ -142,21 +150,16 @@ def judge(spans: DataFrame) -> DataFrame:
     labelled = labelled.where(F.col("kind") != "email").withColumn("label", F.col("well_formed").cast("double"))
     if candidates.isEmpty():
         return nothing
-    count = labelled.count()
-    draw = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1_000_000)) / 1e6
-    sample = labelled.withColumn("draw", draw).where(F.col("draw") < 2.0 * TRAINING_ROWS / max(count, 1))
-    phone = (F.col("kind") == "phone") & F.col("well_formed")
-    sample = _with_features(sample.withColumn("value", F.explode(F.when(phone, _forms(F.col("value"))).otherwise(F.array("value")))))
     assemble = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    sample = stored(sample.select("label", "row", *_FEATURES), "labelled-spans")
-    fit, check = (assemble.transform(sample.where(F.col("row") % 2 == k)) for k in (0, 1))
+    examples = stored(_examples(labelled), "labelled-spans")
+    fit, check = (assemble.transform(examples.where(F.col("half") == k)) for k in (0, 1))
     if fit.select("label").distinct().count() < 2:
         return nothing
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5).fit(fit)
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5, weightCol="weight").fit(fit)
     chance = vector_to_array("probability")[1]
     # Calibration: the least score from which on the wanted share of held-out spans is right.
     steps = (model.transform(check).groupBy(F.floor(chance * 200).alias("step"))
-             .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect())
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect())
     threshold, right, n = None, 0.0, 0
     for step in sorted(steps, reverse=True):
         right, n = right + step["right"], n + step["n"]

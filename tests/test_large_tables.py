@@ -41,3 +41,11 @@ def test_estimated_products_are_close_for_large_and_small_distributors(spark):
     lines = spark.range(3001).select(F.when(F.col("id") == 0, "a").otherwise("b").alias("distributor_id"), F.format_string("%04d", "id").alias("stock_code"))
     found = {r["distributor_id"]: (r["unique_skus"], r["product_categories"]) for r in features.approx_product_diversity(lines).collect()}
     assert found == {"a": (1, 1), "b": (3000, 31)}
+
+
+def test_personal_data_is_learnt_from_every_labelled_span(spark):
+    spans = spark.range(50_000).select(  # numbers made up for the test
+        F.col("id").alias("row"), F.lit("card").alias("kind"), F.format_string("4000 0000 0000 %04d", F.col("id") % 100).alias("value"),
+        F.lit("card ").alias("before"), F.lit(False).alias("well_formed"), F.lit(0.0).alias("label"))
+    examples = personal_data._examples(spans).groupBy("half").agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()
+    assert [r["n"] for r in examples] == [25_000, 25_000] and max(r["kinds"] for r in examples) <= 2
