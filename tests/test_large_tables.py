@@ -49,3 +49,10 @@ def test_personal_data_is_learnt_from_every_labelled_span(spark):
         F.lit("card ").alias("before"), F.lit(False).alias("well_formed"), F.lit(0.0).alias("label"))
     examples = personal_data._examples(spans).groupBy("half").agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()
     assert [r["n"] for r in examples] == [25_000, 25_000] and max(r["kinds"] for r in examples) <= 2
+
+
+def test_few_mapped_rows_stay_in_one_part(spark):
+    rows = spark.range(0, 50, 1, 10).select(
+        F.col("id").cast("string").alias("distributor_id"), (F.col("id") % 2).cast("int").alias("label"), F.array(F.col("id") / 50, F.lit(1.0)).alias("scaled"))
+    mapped = svm.mapped(svm.fourier_map(1.0, width=2, components=4), rows)
+    assert mapped.rdd.getNumPartitions() == 1 and mapped.count() == 50
