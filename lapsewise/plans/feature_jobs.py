@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators import cleaning, features, reports, segments
+from lapsewise.operators import features, reports, segments
 from lapsewise.plans import common
 from lapsewise.plans.reference_sql import (
     FEATURES, RAW_CTE, RAW_WITH_LATE_CTE, CLEAN_CTE, STORE, features_cte, ratio, with_ctes,
@@ -94,7 +94,7 @@ AS_OF = "2011-06-01"
 
 def distributor_features_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Point-in-time features: only lines before ``as_of``, snapshot ``as_of``."""
-    return features.distributor_features(common.order_lines(spark, data_dir), as_of=as_of)
+    return features.distributor_features(common.purchase_history(common.raw_lines(spark, data_dir)), as_of=as_of)
 
 
 DISTRIBUTOR_FEATURES_AS_OF_SQL = with_ctes(RAW_CTE, CLEAN_CTE, features_cte(as_of=AS_OF),
@@ -105,9 +105,9 @@ def rfm_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None =
                       report: bool = True) -> DataFrame:
     """Write the order summary and the distributor features; print the checks."""
     out_dir = out_dir or common.warehouse_dir(spark, data_dir)
-    lines = common.order_lines(spark, data_dir)
-    summary = replace_table(features.order_summary(lines), os.path.join(out_dir, "order_summary"))
-    feats = write_load(features.distributor_features(lines, summary=summary),
+    summary = order_summary(spark, data_dir, out_dir)
+    known = features.History(summary, common.first_purchases(common.raw_lines(spark, data_dir)))
+    feats = write_load(features.distributor_features(known),
                        os.path.join(out_dir, "distributor_features"))
     if report:
         reports.churn_distribution(feats).show()
@@ -124,8 +124,7 @@ def refresh_features_with_late_lines(spark: SparkSession, data_dir: str,
     """Rebuild features from the sheets plus every late-delivered line."""
     out_dir = out_dir or common.warehouse_dir(spark, data_dir)
     raw = common.raw_lines(spark, data_dir).unionByName(read_late_lines(spark, data_dir))
-    lines = cleaning.price_lines(cleaning.clean_lines(raw))
-    feats = features.distributor_features(lines)
+    feats = features.distributor_features(common.purchase_history(raw))
     return write_load(feats, os.path.join(out_dir, "distributor_features"))
 
 
@@ -202,9 +201,9 @@ SEGMENT_CHURN_FROM_RAW_SQL = _segment_report_sql()
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = common.order_lines(spark, data_dir)
-    feats = common.distributor_features(spark, data_dir)
-    return reports.table_counts(features.order_summary(lines), segments.feature_store(feats))
+    known = common.purchase_history(common.raw_lines(spark, data_dir))
+    feats = checkpoint_once(features.distributor_features(known))
+    return reports.table_counts(known.orders, segments.feature_store(feats))
 
 
 TABLE_COUNTS_SQL = with_ctes(*STORE, body="""SELECT 'order_summary' AS table_name,
@@ -214,7 +213,7 @@ UNION ALL SELECT 'feature_store', count(*), 19 FROM store""")
 
 def churn_forecast_label(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Training rows of a churn forecast: what was known before ``as_of``, and who then stayed away."""
-    return features.churn_forecast_label(common.order_lines(spark, data_dir), as_of)
+    return features.churn_forecast_label(common.purchase_history(common.raw_lines(spark, data_dir)), as_of)
 
 
 CHURN_FORECAST_LABEL_SQL = with_ctes(RAW_CTE, CLEAN_CTE, features_cte(as_of=AS_OF), body=f"""SELECT

@@ -56,3 +56,16 @@ def test_few_mapped_rows_stay_in_one_part(spark):
         F.col("id").cast("string").alias("distributor_id"), (F.col("id") % 2).cast("int").alias("label"), F.array(F.col("id") / 50, F.lit(1.0)).alias("scaled"))
     mapped = svm.mapped(svm.fourier_map(1.0, width=2, components=4), rows)
     assert mapped.rdd.getNumPartitions() == 1 and mapped.count() == 50
+
+
+def test_features_at_every_date_come_from_a_small_history(spark):
+    day = F.date_add(F.lit(dt.date(2011, 1, 1)), (F.col("id") % 20).cast("int"))
+    rows = spark.range(400).select(
+        F.lit("17").alias("distributor_id"), day.cast("string").alias("invoice_no"), F.when(F.col("id") % 2 == 0, "Ab1").otherwise("aB2").alias("stock_code"),
+        F.lit(1).alias("quantity"), day.cast("timestamp_ntz").alias("invoice_date"), F.lit("2.50").cast("decimal(12,2)").alias("line_revenue"))
+    known = features.history(rows)
+    assert known.orders.count() == 20 and known.firsts.count() == 2
+    for date in ("2011-01-02", "2011-01-11", None):
+        assert features.distributor_features(known, date).collect() == features.distributor_features(rows, date).collect()
+    found = features.distributor_features(known, "2011-01-02").first()
+    assert (found["unique_skus"], found["product_categories"], float(found["monetary"])) == (1, 1, 50.0)
