@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lapsewise.llm import personal_data
-from lapsewise.models import svm
+from lapsewise.models import knn, svm
 from lapsewise.operators import cleaning, features
 from lapsewise.schemas import RAW_COLUMNS
 
@@ -69,3 +70,21 @@ def test_features_at_every_date_come_from_a_small_history(spark):
         assert features.distributor_features(known, date).collect() == features.distributor_features(rows, date).collect()
     found = features.distributor_features(known, "2011-01-02").first()
     assert (found["unique_skus"], found["product_categories"], float(found["monetary"])) == (1, 1, 50.0)
+
+
+def test_neighbour_search_sends_rows_to_few_blocks():
+    assert knn._block_counts(2_000_000, 1_600_000) == (62, 13)
+    assert knn._block_counts(30_000, 24_000) == (32, 1) and knn._block_counts(0, 0) == (1, 1)
+    values = np.random.default_rng(1).integers(0, 6, (40, 30)) / 2
+    assert (knn._nearest(values, 7) == np.argsort(values, axis=1, kind="stable")[:, :7]).all()
+
+
+def test_every_block_of_queries_meets_every_block_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(knn, "TRAIN_ROWS", 300)
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("distributor_id"), F.array(F.col("id").cast("double")).alias("scaled"), F.lit(1).alias("label"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = knn.nearest_neighbours(rows, rows, 2).agg(F.count(F.lit(1)), F.max("dist"), F.count_if(F.col("qid") == F.col("tid"))).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[:] == (2000, 1.0, 1000)
