@@ -122,6 +122,13 @@ def test_forest_scores_rows_and_ranks_the_signal_first(spark):
     assert fits.count() == rules["R"]["support"]
 
 
+def test_few_splits_are_compared_in_full(monkeypatch):
+    compared, impurity = [], trees._impurity
+    monkeypatch.setattr(trees, "_impurity", lambda churned, n, kind: compared.append(len(n)) or impurity(churned, n, kind))
+    trees.grow(_sample(2000), TreeParams(depth=1))
+    assert sum(compared) < 50
+
+
 def test_trees_grown_together_equal_trees_grown_alone():
     s = _sample(400)
     for params in (TreeParams(features=2, drawn=1.0), TreeParams(min_leaf=3, impurity="entropy", drawn=0.5)):
