@@ -9,6 +9,7 @@ from lapsewise.llm import personal_data
 from lapsewise.models import knn, svm
 from lapsewise.operators import cleaning, features
 from lapsewise.schemas import RAW_COLUMNS
+from lapsewise.session import checkpoint_once
 
 
 def _raw(spark, n=40, parts=3):
@@ -33,6 +34,16 @@ def test_more_input_is_dealt_to_more_parts(spark):
     assert cleaning.quarantine_lines(raw.unionByName(raw)).where("reason = 'duplicate'").count() == 40
 
 
+def test_small_results_are_stored_in_few_parts(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        stored = checkpoint_once(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert stored.rdd.getNumPartitions() <= 4 and stored.agg(F.sum("count")).first()[0] == 1000
+
+
 def test_line_keys_are_short_and_tell_lines_apart(spark):
     keys = [bytes(r[0]) for r in _raw(spark).select(cleaning.line_key()).collect()]
     assert len(set(keys)) == 40 and {len(k) for k in keys} == {16}
