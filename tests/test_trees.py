@@ -136,3 +136,16 @@ def test_trees_grown_together_equal_trees_grown_alone():
         for number, tree in zip([4, 0, 7], together):
             assert all(np.array_equal(a, b) for a, b in zip(tree, trees.grow(s, params, number)))
     assert len({len(tree.left) for tree in together}) > 1
+
+
+def test_rows_that_are_drawn_again_are_held_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 40, (300, 3)) / 4
+    sample = Sample(x, (x[:, 0] + rng.normal(0, 3, 300) > 5).astype(np.int64), np.full(300, -1))
+    drawn = np.random.default_rng([42, 7]).integers(0, 300, 300)
+    held, split = [], trees._best_splits
+    monkeypatch.setattr(trees, "_best_splits", lambda codes, rows, *rest: held.append(len(rows)) or split(codes, rows, *rest))
+    tree = trees.grow(sample, TreeParams(drawn=1.0, min_leaf=2), 7)
+    assert held[0] == len(set(drawn.tolist())) < 300
+    again = trees.grow(sample.where(drawn), TreeParams(min_leaf=2))
+    assert all(np.array_equal(a, b) for a, b in zip(tree, again))
