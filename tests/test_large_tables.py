@@ -28,6 +28,17 @@ def test_orders_are_summed_up_where_their_lines_were_cleaned(spark, capsys):
     assert summary.agg(F.sum("line_items"), F.sum("unique_products")).first()[:] == (40, 40)
 
 
+def test_lines_that_are_summed_up_travel_without_their_texts(spark, capsys):
+    texts = [("MUG", None), (None, "MUG"), (None, None), ("", None), ("MUG", "France"), ("MUG", "France")]
+    row = _raw(spark, 1).drop("description", "country")
+    raw = row.crossJoin(spark.createDataFrame(texts, "description string, country string")).select(*RAW_COLUMNS)
+    lines = cleaning.brief_lines(raw)
+    assert lines.count() == cleaning.clean_lines(raw).count() == 5
+    lines.explain("formatted")
+    dealt = capsys.readouterr().out.split(") Exchange\n")[1].split("\n")[0]
+    assert "invoice_no" in dealt and "description" not in dealt and "country" not in dealt
+
+
 def test_more_input_is_dealt_to_more_parts(spark):
     raw = _raw(spark, parts=9)
     assert cleaning.by_invoice(raw).rdd.getNumPartitions() == 9 * cleaning.PARTS_PER_SPLIT
