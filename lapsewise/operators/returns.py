@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.exact import rounded_price
 from lapsewise.functions.text import strip_unicode
-from lapsewise.operators.cleaning import dedupe_lines, drop_anonymous, has_bad_price, normalize_lines, price_lines, valid_lines
+from lapsewise.operators.cleaning import brief_lines, dedupe_lines, drop_anonymous, has_bad_price
 
 _STACK = ["distributor_id", "product", "source_price"]
 
@@ -30,12 +31,10 @@ def net_order_values(raw: DataFrame) -> DataFrame:
     Lines without a product or a time count in the gross value and match no
     return.  Returned units without an earlier purchase change nothing.
     """
-    clean = normalize_lines(valid_lines(raw)).withColumn("source_price", F.col("unit_price"))
-    bought = price_lines(clean, keep=["source_price"])
+    bought = brief_lines(raw).withColumnRenamed("unit_price", "source_price")
     product = F.when(F.col("invoice_date").isNotNull(), F.upper("stock_code")).alias("product")
     purchases = bought.groupBy("distributor_id", product, "source_price", "invoice_date", "invoice_no").agg(
-        F.sum(F.col("quantity").cast("long")).alias("units"), F.max("unit_price").alias("unit_price"),
-        F.sum("line_revenue").alias("gross"), F.lit(0).alias("is_return"))
+        F.sum(F.col("quantity").cast("long")).alias("units"), F.lit(0).alias("is_return"))
     taken = returned_lines(raw).where("stock_code IS NOT NULL AND invoice_date IS NOT NULL")
     returns = taken.groupBy(strip_unicode(F.col("distributor_id")).alias("distributor_id"), product,
                             F.col("unit_price").alias("source_price"), "invoice_date").agg(
@@ -49,7 +48,8 @@ def net_order_values(raw: DataFrame) -> DataFrame:
     stacked = moves.withColumn("height", F.col("balance") - F.least(F.lit(0), F.min("balance").over(so_far)))
     lowest = stacked.withColumn("lowest", F.coalesce(F.min("height").over(later), "height")).where("is_return = 0")
     kept = F.greatest(F.lit(0), F.least("units", F.col("lowest") - F.col("height") + F.col("units")))
-    values = lowest.withColumn("returned", (F.col("units") - kept) * F.col("unit_price"))
+    price = rounded_price("source_price")
+    values = lowest.select("distributor_id", "invoice_no", (F.col("units") * price).alias("gross"), ((F.col("units") - kept) * price).alias("returned"))
     totals = values.groupBy("distributor_id", "invoice_no").agg(
         F.sum("gross").cast("decimal(22,2)").alias("gross_value"), F.sum("returned").cast("decimal(22,2)").alias("returned_value"))
     return totals.withColumn("net_value", (F.col("gross_value") - F.col("returned_value")).cast("decimal(22,2)"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import personal_data
 from lapsewise.models import knn, svm
-from lapsewise.operators import cleaning, features
+from lapsewise.operators import cleaning, features, returns
 from lapsewise.schemas import RAW_COLUMNS
 from lapsewise.session import checkpoint_once
 
@@ -39,6 +39,13 @@ def test_lines_that_are_summed_up_travel_without_their_texts(spark, capsys):
     assert "invoice_no" in dealt and "description" not in dealt and "country" not in dealt
 
 
+def test_returns_are_matched_without_sums_of_money(spark, capsys):
+    returns.net_order_values(_raw(spark)).explain("formatted")
+    dealt = [part.split("\n")[0] for part in capsys.readouterr().out.split(") Exchange\n")[1:]]
+    matched = [columns for columns in dealt if "source_price" in columns]
+    assert matched and not any(name in columns for columns in matched for name in ("gross", "unit_price", "revenue", "sum("))
+
+
 def test_more_input_is_dealt_to_more_parts(spark):
     raw = _raw(spark, parts=9)
     assert cleaning.by_invoice(raw).rdd.getNumPartitions() == 9 * cleaning.PARTS_PER_SPLIT
