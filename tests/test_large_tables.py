@@ -102,7 +102,7 @@ def test_features_at_every_date_come_from_a_small_history(spark):
 
 
 def test_neighbour_search_sends_rows_to_few_blocks():
-    assert knn._block_counts(2_000_000, 1_600_000) == (62, 13)
+    assert knn._block_counts(2_000_000, 1_600_000) == (32, 4)
     assert knn._block_counts(30_000, 24_000) == (32, 1) and knn._block_counts(0, 0) == (1, 1)
     values = np.random.default_rng(1).integers(0, 6, (40, 30)) / 2
     assert (knn._nearest(values, 7) == np.argsort(values, axis=1, kind="stable")[:, :7]).all()
