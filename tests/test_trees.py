@@ -149,3 +149,19 @@ def test_rows_that_are_drawn_again_are_held_once(monkeypatch):
     assert held[0] == len(set(drawn.tolist())) < 300
     again = trees.grow(sample.where(drawn), TreeParams(min_leaf=2))
     assert all(np.array_equal(a, b) for a, b in zip(tree, again))
+
+
+def test_rows_find_their_leaves_in_deep_trees():
+    sample = _sample(400, noise=2.0)
+    tree = trees.grow(sample, TreeParams())
+
+    def walk(row, depth):
+        node = 0
+        while tree.left[node] >= 0 and depth:
+            node, depth = (tree.left if row[tree.feature[node]] <= tree.threshold[node] else tree.right)[node], depth - 1
+        return node
+
+    for depth in (1, trees.LEVELS_AT_ONCE, trees.LEVELS_AT_ONCE + 1, None):
+        expected = [walk(row, -1 if depth is None else depth) for row in sample.x]
+        assert trees.node_of(tree, sample.x, depth).tolist() == expected
+    assert len(set(expected)) > 2 ** trees.LEVELS_AT_ONCE
